@@ -1,0 +1,22 @@
+"""Array predicates and unnesting for per-group status lists."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def not_exists_in_array(df: DataFrame, array_col: str, values: list[str]) -> DataFrame:
+    """Rows whose array holds no element equal to any of ``values``.
+
+    ``exists`` is NULL on an array of NULLs, and negating NULL would drop the
+    row; ``coalesce`` keeps it, matching ``NOT EXISTS`` over the unnested array.
+    An empty array is kept.
+    """
+    found = F.exists(array_col, lambda x: x.isin(values))
+    return df.where(~F.coalesce(found, F.lit(False)))
+
+
+def unnest(df: DataFrame, array_col: str, keep: list[str], out_col: str) -> DataFrame:
+    """One row per array element; an empty array gives no row."""
+    return df.select(*keep, F.explode(array_col).alias(out_col))
