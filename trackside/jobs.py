@@ -12,9 +12,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from trackside.functions.timeparts import utc_date
 from trackside.operators import aggregates, filters
-from trackside.plans import columns, dashboard, models, quality, reports
-from trackside.sources.tables import read_companies, read_movements
+from trackside.plans import columns, dashboard, ingest, models, quality, refresh, reports
+from trackside.session import new_work_dir
+from trackside.sources import catalog, landing
+from trackside.sources.tables import read_companies, read_movements, read_stored
+from trackside.sources.tables import write_partitioned as store_partitioned
 
 
 def _fact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,3 +257,118 @@ def approx_distinct_trains_by_company(spark: SparkSession, tables_dir: str) -> D
 
 def approx_late_minutes_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.approx_late_minutes_quantiles(_late_joined(spark, tables_dir))
+
+
+# Ingestion ----------------------------------------------------------------
+#
+# Jobs that write take a fresh folder below spark.checkpoint.dir, the folder
+# every executor can reach. Without an explicit day they work on the most
+# recent UTC day of the source; without a range, on every day it spans.
+
+
+def source_day_span(movements: DataFrame) -> tuple[dt.date | None, dt.date | None]:
+    """First and last UTC day with a timestamped row (one small aggregate)."""
+    row = movements.agg(
+        F.min(utc_date("actual_timestamp")).alias("first"), F.max(utc_date("actual_timestamp")).alias("last")
+    ).first()
+    return row["first"], row["last"]
+
+
+def _day_or_latest(movements: DataFrame, day: dt.date | str | None) -> dt.date | str:
+    if day is not None:
+        return day
+    latest = source_day_span(movements)[1]
+    if latest is None:
+        raise ValueError("the source has no timestamped rows; pass a day")
+    return latest
+
+
+def extract_day(spark: SparkSession, tables_dir: str, day: dt.date | str | None = None) -> DataFrame:
+    movements = read_movements(spark, tables_dir)
+    return ingest.extract_day(movements, _day_or_latest(movements, day))
+
+
+def export_csv(spark: SparkSession, tables_dir: str, day: dt.date | str | None = None) -> DataFrame:
+    """Write one day's rows as landing CSV and return what reads back from it."""
+    movements = read_movements(spark, tables_dir)
+    folder = new_work_dir(spark, "export")
+    landing.write_csv(ingest.extract_day(movements, _day_or_latest(movements, day)), folder)
+    return landing.read_csv_export(spark, folder)
+
+
+def land_day(spark: SparkSession, tables_dir: str, day: dt.date | str | None = None) -> DataFrame:
+    """Land one day under a landing root; report the data records of every day folder there."""
+    movements = read_movements(spark, tables_dir)
+    root = new_work_dir(spark, "landing")
+    day = _day_or_latest(movements, day)
+    landing.land_day(ingest.extract_day(movements, day), root, day)
+    return landing.landed_day_counts(spark, root)
+
+
+def skip_empty_day(
+    spark: SparkSession, tables_dir: str, first: dt.date | str | None = None, last: dt.date | str | None = None
+) -> DataFrame:
+    movements = read_movements(spark, tables_dir)
+    if first is None or last is None:
+        span = source_day_span(movements)
+        first, last = first or span[0], last or span[1]
+    return ingest.skip_empty_days(spark, movements, first, last)
+
+
+def write_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the movements day-partitioned and return the stored table."""
+    table = new_work_dir(spark, "movements-table")
+    store_partitioned(read_movements(spark, tables_dir), table)
+    return read_stored(spark, table)
+
+
+def ingest_day(spark: SparkSession, tables_dir: str, day: dt.date | str | None = None) -> DataFrame:
+    movements = read_movements(spark, tables_dir)
+    work = new_work_dir(spark, "ingest")
+    return ingest.ingest_day(
+        spark, movements, f"{work}/landing", f"{work}/movements", _day_or_latest(movements, day)
+    )
+
+
+def backfill_days(
+    spark: SparkSession, tables_dir: str, first: dt.date | str | None = None, last: dt.date | str | None = None
+) -> DataFrame:
+    movements = read_movements(spark, tables_dir)
+    if first is None or last is None:
+        span = source_day_span(movements)
+        first, last = first or span[0], last or span[1]
+    work = new_work_dir(spark, "backfill")
+    return ingest.backfill_days(spark, movements, f"{work}/landing", f"{work}/movements", first, last)
+
+
+def export_day_direct(spark: SparkSession, tables_dir: str, day: dt.date | str | None = None) -> DataFrame:
+    movements = read_movements(spark, tables_dir)
+    root = new_work_dir(spark, "export-direct")
+    return ingest.export_day_direct(spark, movements, root, _day_or_latest(movements, day))
+
+
+# Publishing and the model build ----------------------------------------------
+
+
+def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the seed table and the nine model views over the folder's tables."""
+    return catalog.publish_views(
+        spark,
+        f"{tables_dir.rstrip('/')}/movements.parquet",
+        f"{tables_dir.rstrip('/')}/operating_companies.parquet",
+        new_work_dir(spark, "catalog"),
+    )
+
+
+def refresh_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild and count the nine models, then run the 24 column checks on the staged one."""
+    counts, report = refresh.refresh_models(
+        spark,
+        f"{tables_dir.rstrip('/')}/movements.parquet",
+        f"{tables_dir.rstrip('/')}/operating_companies.parquet",
+        new_work_dir(spark, "catalog"),
+    )
+    failing = report.where(F.col("status") != "pass").collect()
+    for row in failing:
+        refresh.log.warning("check %s on %s failed: %s", row["check_name"], row["column_name"], row["failures"])
+    return counts

@@ -123,6 +123,46 @@ def replace_day_partition(
     return True
 
 
+def replace_partitions(dated_rows: DataFrame, table_path: str) -> None:
+    """Replace the day partitions present in ``dated_rows`` (29 columns + actual_date).
+
+    One job for any number of days; partitions absent from the rows stay.
+    Range partitioning by (day, time) spreads a large day over many writers.
+    """
+    (
+        dated_rows.select(*MOVEMENT_NAMES, PARTITION_COLUMN)
+        .repartitionByRange(PARTITION_COLUMN, "actual_timestamp")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(PARTITION_COLUMN)
+        .parquet(table_path)
+    )
+
+
+def guard_folder_day(rows: DataFrame, day_col: str) -> DataFrame:
+    """Attach ``actual_date`` from ``day_col``, failing on any row of another UTC day."""
+    ok = F.col("actual_timestamp").isNotNull() & (utc_date("actual_timestamp") == F.col(day_col))
+    guarded = F.when(ok, F.col(day_col)).otherwise(
+        F.raise_error(F.concat(F.lit("row outside its landing day "), F.col(day_col).cast("string")))
+    )
+    return rows.withColumn(PARTITION_COLUMN, guarded.cast("date"))
+
+
+def audit_days(spark: SparkSession, table_path: str, first: dt.date, last: dt.date) -> DataFrame:
+    """Stored rows per day of ``first``..``last`` (days with rows only).
+
+    The filter is on the partition column, so only those folders are read.
+    """
+    stored = spark.read.parquet(table_path)
+    return (
+        stored.where(
+            (F.col(PARTITION_COLUMN) >= F.lit(first)) & (F.col(PARTITION_COLUMN) <= F.lit(last))
+        )
+        .groupBy(F.col(PARTITION_COLUMN).cast("date").alias("day"))
+        .agg(F.count(F.lit(1)).alias("num_rows"))
+    )
+
+
 def load_audit(spark: SparkSession, table_path: str, day: dt.date | str) -> DataFrame:
     """Row and column count of one stored day, labelled 'yyyyMMdd'.
 
