@@ -221,3 +221,50 @@ __all__ = [
     "load_landing_day",
     "skip_empty_days",
 ]
+
+
+# Reference SQL (DuckDB) over ``movements``, for the jobs run on the most
+# recent UTC day of the source (or, for ranges, on every day it spans).
+_UTC_DAY = "CAST(timezone('UTC', actual_timestamp) AS DATE)"
+_LATEST_DAY = f"(SELECT max({_UTC_DAY}) FROM movements)"
+
+EXTRACT_LATEST_DAY_SQL = f"SELECT * FROM movements WHERE {_UTC_DAY} = {_LATEST_DAY}"
+
+WRITE_PARTITIONED_SQL = f"SELECT *, {_UTC_DAY} AS actual_date FROM movements"
+
+_DAY_COUNTS = f"""
+WITH counts AS (
+  SELECT {_UTC_DAY} AS day, count(*) AS n FROM movements WHERE actual_timestamp IS NOT NULL GROUP BY 1
+), days AS (
+  SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM counts
+)
+"""
+
+SKIP_EMPTY_DAYS_SQL = _DAY_COUNTS + """
+SELECT day, coalesce(n, 0) AS source_rows,
+       CASE WHEN coalesce(n, 0) > 0 THEN 'run' ELSE 'skip' END AS action
+FROM days LEFT JOIN counts USING (day)
+"""
+
+BACKFILL_DAYS_SQL = _DAY_COUNTS + """
+SELECT day, CASE WHEN n > 0 THEN 'loaded' ELSE 'skipped' END AS status,
+       strftime(day, '%Y%m%d') AS partition_label, coalesce(n, 0) AS rows_loaded,
+       CAST(CASE WHEN n > 0 THEN 29 ELSE 0 END AS INTEGER) AS columns_loaded
+FROM days LEFT JOIN counts USING (day)
+"""
+
+INGEST_LATEST_DAY_SQL = f"""
+SELECT day, 'loaded' AS status, strftime(day, '%Y%m%d') AS partition_label, count(*) AS rows_loaded,
+       CAST(29 AS INTEGER) AS columns_loaded
+FROM (SELECT {_UTC_DAY} AS day FROM movements) WHERE day = {_LATEST_DAY} GROUP BY day
+"""
+
+EXPORT_LATEST_DAY_SQL = f"""
+SELECT day, 'exported' AS status, count(*) AS rows_exported
+FROM (SELECT {_UTC_DAY} AS day FROM movements) WHERE day = {_LATEST_DAY} GROUP BY day
+"""
+
+LAND_LATEST_DAY_SQL = f"""
+SELECT day, count(*) AS data_records
+FROM (SELECT {_UTC_DAY} AS day FROM movements) WHERE day = {_LATEST_DAY} GROUP BY day
+"""
