@@ -54,12 +54,20 @@ def _failure_count(staged: DataFrame, column: str, check: str) -> Column:
     return F.count_if(c.isNotNull() & ~c.isin(ACCEPTED_VALUES[column]))
 
 
-def value_checks(staged: DataFrame, checks: tuple[str, ...] = (NOT_NULL, ACCEPTED)) -> DataFrame:
-    """Not-null and accepted-value failures of the checked columns, one pass over the data."""
+def value_check_counts(staged: DataFrame, checks: tuple[str, ...] = (NOT_NULL, ACCEPTED)) -> DataFrame:
+    """One row of failure counts, one column per check, in a single aggregate.
+
+    Works on a batch or a streaming DataFrame (a global streaming aggregate).
+    """
     specs = _value_check_specs(checks)
-    counts = staged.agg(
+    return staged.agg(
         *[_failure_count(staged, col, chk).alias(f"c{i}") for i, (col, chk) in enumerate(specs)]
     )
+
+
+def value_check_rows(counts: DataFrame, checks: tuple[str, ...] = (NOT_NULL, ACCEPTED)) -> DataFrame:
+    """Unpivot a row of failure counts into (column_name, check_name, failures, status)."""
+    specs = _value_check_specs(checks)
     rows = F.explode(
         F.array(
             *[
@@ -79,6 +87,11 @@ def value_checks(staged: DataFrame, checks: tuple[str, ...] = (NOT_NULL, ACCEPTE
     )
 
 
+def value_checks(staged: DataFrame, checks: tuple[str, ...] = (NOT_NULL, ACCEPTED)) -> DataFrame:
+    """Not-null and accepted-value failures of the checked columns, one pass over the data."""
+    return value_check_rows(value_check_counts(staged, checks), checks)
+
+
 def check_not_null(staged: DataFrame) -> DataFrame:
     """NULL count of each of the seven checked columns (an empty string is not NULL)."""
     return value_checks(staged, (NOT_NULL,))
