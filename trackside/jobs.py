@@ -372,3 +372,18 @@ def refresh_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     for row in failing:
         refresh.log.warning("check %s on %s failed: %s", row["check_name"], row["column_name"], row["failures"])
     return counts
+
+
+# Late-risk model ----------------------------------------------------------
+
+
+def late_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on the first 80% of history, score every movement with a late probability."""
+    from trackside.plans import risk
+
+    joined = models.join_companies_keep(
+        read_movements(spark, tables_dir), read_companies(spark, tables_dir), ["loc_stanox", "event_type"]
+    )
+    features = risk.risk_features(joined)
+    model = risk.fit_risk_model(features)
+    return model.score(features)
