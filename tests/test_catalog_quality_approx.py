@@ -99,6 +99,12 @@ def test_approx_quantiles_rank_error(spark, data_dir):
 
 
 def test_risk_model_beats_chance_on_held_out_days(spark, data_dir):
+    from pyspark.sql import Observation
+
+    # A session that has used observations must still be able to score.
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
     scored = jobs.late_risk_model(spark, os.path.join(data_dir, "sf0.01"))
     assert risk.held_out_auc(scored) > 0.55
     assert scored.where("late_probability < 0 OR late_probability > 1").count() == 0

@@ -385,5 +385,5 @@ def late_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_movements(spark, tables_dir), read_companies(spark, tables_dir), ["loc_stanox", "event_type"]
     )
     features = risk.risk_features(joined)
-    model = risk.fit_risk_model(features)
+    model = risk.fit_risk_model(features, new_work_dir(spark, "late-risk-model"))
     return model.score(features)

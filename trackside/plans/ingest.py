@@ -12,7 +12,7 @@ import datetime as dt
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -105,16 +105,17 @@ def export_day_direct(
 ) -> DataFrame:
     """Export one day straight to its landing folder as uncompressed CSV; no load follows.
 
-    An empty day writes nothing and leaves the folder as it was. The exported
-    row count is observed during the write itself, not by a second scan.
+    An empty day writes nothing and leaves the folder as it was. The day's
+    row count comes first (one aggregate over the pushed-down day range) and
+    decides whether anything is written.
     """
     day = as_date(day)
     rows = extract_day(source, day)
-    if rows.isEmpty():
+    exported = rows.agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    if exported == 0:
         return spark.createDataFrame([(day, "skipped", 0)], EXPORT_SCHEMA)
-    seen = Observation("exported")
-    landing.land_day(rows.observe(seen, F.count(F.lit(1)).alias("rows")), landing_root, day)
-    return spark.createDataFrame([(day, "exported", int(seen.get["rows"]))], EXPORT_SCHEMA)
+    landing.land_day(rows, landing_root, day)
+    return spark.createDataFrame([(day, "exported", int(exported))], EXPORT_SCHEMA)
 
 
 def _land_days(source: DataFrame, landing_root: str, days: list[dt.date], parallelism: int) -> None:

@@ -96,15 +96,23 @@ def time_cutoff(features: DataFrame, train_fraction: float = 0.8) -> dt.datetime
 
 def fit_risk_model(
     features: DataFrame,
+    model_path: str,
     cutoff: dt.datetime | None = None,
     reg_param: float = 0.01,
     max_iter: int = 50,
 ) -> RiskModel:
-    """Train on the rows before ``cutoff`` (default: the 80% time quantile)."""
+    """Train on the rows before ``cutoff`` (default: the 80% time quantile).
+
+    The fitted pipeline is saved to ``model_path`` and scoring uses the saved
+    copy: the artefact can be reused by later jobs, and the reloaded model
+    carries no training summary (which holds the session and cannot be
+    shipped to executors once the session has used observations).
+    """
     if cutoff is None:
         cutoff = time_cutoff(features)
     history = features.where(F.col("actual_timestamp") < F.lit(cutoff))
-    return RiskModel(_pipeline(reg_param, max_iter).fit(history), cutoff)
+    _pipeline(reg_param, max_iter).fit(history).write().overwrite().save(model_path)
+    return RiskModel(PipelineModel.load(model_path), cutoff)
 
 
 def held_out_auc(scored: DataFrame) -> float:

@@ -127,11 +127,11 @@ def replace_partitions(dated_rows: DataFrame, table_path: str) -> None:
     """Replace the day partitions present in ``dated_rows`` (29 columns + actual_date).
 
     One job for any number of days; partitions absent from the rows stay.
-    Range partitioning by (day, time) spreads a large day over many writers.
+    The rows come from per-day landing files or staging folders, so each task
+    already holds one day's rows and writes no extra shuffle.
     """
     (
         dated_rows.select(*MOVEMENT_NAMES, PARTITION_COLUMN)
-        .repartitionByRange(PARTITION_COLUMN, "actual_timestamp")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION_COLUMN)
