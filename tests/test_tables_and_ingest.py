@@ -1,6 +1,8 @@
 """Day-partitioned table, idempotent day loads, the daily ingest and backfills."""
 
+import contextlib
 import datetime as dt
+import io
 import os
 
 import pytest
@@ -35,7 +37,10 @@ def test_write_partitioned_keeps_every_row(spark, source, scratch):
     assert by_day == {dt.date(2024, 1, 14): 1, dt.date(2024, 1, 15): 3, dt.date(2024, 1, 17): 1, None: 1}
     plan = tables.scan_source(spark, f"{scratch}/t", "2024-01-15", "2024-01-15")
     assert plan.count() == 3
-    assert "PartitionFilters" in plan._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        plan.explain("formatted")
+    assert "PartitionFilters: [isnotnull(actual_date" in out.getvalue()
 
 
 def test_replace_day_partition_guard_and_idempotence(spark, source, scratch):

@@ -387,3 +387,18 @@ def late_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     features = risk.risk_features(joined)
     model = risk.fit_risk_model(features, new_work_dir(spark, "late-risk-model"))
     return model.score(features)
+
+
+# Train runs ------------------------------------------------------------------
+
+
+def train_run_delay_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from trackside.plans import runs
+
+    return runs.train_run_delay_growth(read_movements(spark, tables_dir))
+
+
+def location_peak_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from trackside.plans import runs
+
+    return runs.location_peak_hours(read_movements(spark, tables_dir))
