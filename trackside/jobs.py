@@ -267,11 +267,21 @@ def approx_late_minutes_quantiles(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def source_day_span(movements: DataFrame) -> tuple[dt.date | None, dt.date | None]:
-    """First and last UTC day with a timestamped row (one small aggregate)."""
-    row = movements.agg(
-        F.min(utc_date("actual_timestamp")).alias("first"), F.max(utc_date("actual_timestamp")).alias("last")
-    ).first()
-    return row["first"], row["last"]
+    """First and last UTC day with a timestamped row.
+
+    A plain MIN/MAX of one column: the scan reads that column only and each
+    task sends one partial row.
+    """
+    row = movements.agg(F.min("actual_timestamp").alias("first"), F.max("actual_timestamp").alias("last")).first()
+
+    def day(value):
+        if value is None:
+            return None
+        if value.tzinfo is None:
+            value = value.replace(tzinfo=dt.timezone.utc)
+        return value.astimezone(dt.timezone.utc).date()
+
+    return day(row["first"]), day(row["last"])
 
 
 def _day_or_latest(movements: DataFrame, day: dt.date | str | None) -> dt.date | str:
