@@ -17,12 +17,27 @@ from pyspark.sql import functions as F
 from trackside.functions.timeparts import utc_date
 from trackside.operators import aggregates, filters
 from trackside.plans import columns, dashboard, ingest, models, quality, refresh, reports
-from trackside.session import new_work_dir
-from trackside.sources import catalog, landing
-from trackside.sources.tables import read_companies, read_movements, read_stored
+from trackside.session import configure, new_work_dir
+from trackside.sources import catalog, landing, tables
+from trackside.sources.tables import read_stored
 from trackside.sources.tables import write_partitioned as store_partitioned
 
 
+def read_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The folder's movements, on a session set to the library's settings (UTC and the rest).
+
+    Jobs are entry points, so they pin the session zone: calendar parts never
+    depend on it, but timestamps are shown and exchanged in UTC.
+    """
+    configure(spark)
+    return tables.read_movements(spark, tables_dir)
+
+
+def read_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    return tables.read_companies(spark, tables_dir)
+
+
 def _fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.build_fact(read_movements(spark, tables_dir), read_companies(spark, tables_dir))
 
