@@ -2,8 +2,9 @@
 
 A folder holds ``movements.parquet`` and ``operating_companies.parquet``
 (and ``landing_records.parquet`` for the landing jobs). Every job here is a
-function ``(spark, tables_dir) -> DataFrame`` that only composes the library's
-DataFrame functions; nothing is collected to the driver.
+function ``(spark, tables_dir) -> DataFrame`` that composes the library's
+DataFrame functions; only small summaries (a day plan, a check result) are
+brought to the Spark driver.
 """
 
 from __future__ import annotations
