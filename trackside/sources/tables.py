@@ -13,22 +13,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackside.functions.timeparts import as_date, in_utc_day, utc_date, utc_partition_label
-from trackside.schemas import MOVEMENT_NAMES, MOVEMENTS_SCHEMA, PARTITION_COLUMN
+from trackside.schemas import COMPANIES_SCHEMA, MOVEMENT_NAMES, MOVEMENTS_SCHEMA, PARTITION_COLUMN
 
 
-def read_parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One Parquet table ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def read_parquet_table(spark: SparkSession, folder: str, name: str, schema=None) -> DataFrame:
+    """One Parquet table ``<folder>/<name>.parquet``, with its declared schema when given.
+
+    A declared schema skips reading file footers to infer one, and a file
+    whose columns differ fails instead of being silently reinterpreted.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def read_movements(spark: SparkSession, folder: str) -> DataFrame:
     """The operational movements table, 29 columns in table order."""
-    return read_parquet_table(spark, folder, "movements").select(*MOVEMENT_NAMES)
+    return read_parquet_table(spark, folder, "movements", MOVEMENTS_SCHEMA).select(*MOVEMENT_NAMES)
 
 
 def read_companies(spark: SparkSession, folder: str) -> DataFrame:
     """The operating-company lookup (toc_id, company_name)."""
-    return read_parquet_table(spark, folder, "operating_companies").select("toc_id", "company_name")
+    return read_parquet_table(spark, folder, "operating_companies", COMPANIES_SCHEMA).select(
+        "toc_id", "company_name"
+    )
 
 
 def conform(df: DataFrame) -> DataFrame:
