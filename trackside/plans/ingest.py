@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trackside.functions.timeparts import as_date, in_utc_day, in_utc_days, utc_date
-from trackside.schemas import MOVEMENT_NAMES
+from trackside.schemas import MOVEMENT_NAMES, MOVEMENTS_SCHEMA
+from trackside.session import new_work_dir
 from trackside.sources import landing
 from trackside.sources.tables import (
     audit_days,
@@ -118,9 +120,53 @@ def export_day_direct(
     return spark.createDataFrame([(day, "exported", int(exported))], EXPORT_SCHEMA)
 
 
-def _land_days(source: DataFrame, landing_root: str, days: list[dt.date], parallelism: int) -> None:
+# Target size of one landing CSV file, in rows; a day is written as
+# ceil(rows / LANDING_ROWS_PER_FILE) files, so large days land in several parts
+# that load in parallel and small days land as one file.
+LANDING_ROWS_PER_FILE = 1_000_000
+
+
+def _sized(rows: DataFrame, row_count: int, rows_per_file: int) -> DataFrame:
+    files = max(1, math.ceil(row_count / rows_per_file))
+    return rows.coalesce(1) if files == 1 else rows.repartition(files)
+
+
+def _land_days(
+    spark: SparkSession,
+    source: DataFrame,
+    landing_root: str,
+    counts: dict[dt.date, int],
+    parallelism: int,
+    rows_per_file: int,
+) -> None:
+    """Land each day with rows; several days read a staged copy of the range.
+
+    With more than one day, the range is extracted once and written as Parquet
+    partitioned by day below the shared folder, so each day's landing reads
+    only its own partition instead of scanning the source again.
+    """
+    days = sorted(d for d, n in counts.items() if n > 0)
+    if len(days) > 1:
+        stage = new_work_dir(spark, "backfill-stage")
+        (
+            conform(source)
+            .where(in_utc_days("actual_timestamp", days[0], days[-1]))
+            .withColumn("_day", utc_date("actual_timestamp"))
+            .write.partitionBy("_day")
+            .parquet(stage)
+        )
+        staged_schema = T.StructType(MOVEMENTS_SCHEMA.fields + [T.StructField("_day", T.DateType(), True)])
+        staged = spark.read.schema(staged_schema).parquet(stage)
+
+        def day_rows(d: dt.date) -> DataFrame:
+            return staged.where(F.col("_day") == F.lit(d)).select(*MOVEMENT_NAMES)
+    else:
+
+        def day_rows(d: dt.date) -> DataFrame:
+            return extract_day(source, d)
+
     def land(d: dt.date) -> None:
-        landing.land_day(extract_day(source, d), landing_root, d)
+        landing.land_day(_sized(day_rows(d), counts[d], rows_per_file), landing_root, d)
 
     if parallelism <= 1 or len(days) <= 1:
         for d in days:
@@ -138,11 +184,13 @@ def backfill_days(
     first: dt.date | str,
     last: dt.date | str,
     parallelism: int = DEFAULT_LANDING_PARALLELISM,
+    rows_per_file: int = LANDING_ROWS_PER_FILE,
 ) -> DataFrame:
     """Ingest every day of ``first``..``last``: land each day's CSV, then load them.
 
     1. Count source rows per day (one aggregate over the range).
-    2. Land each non-empty day, replacing its folder (days run concurrently).
+    2. Land each non-empty day, replacing its folder (days run concurrently,
+       from one staged extract of the range when there are several).
     3. Validate all landed files of those days in one pass; any failure stops
        the run before the table is touched.
     4. Replace the partitions of those days in one dynamic-overwrite write,
@@ -157,7 +205,7 @@ def backfill_days(
     counts = {r["day"]: int(r["source_rows"]) for r in day_row_counts(source, first, last).collect()}
     loaded_days = sorted(d for d, n in counts.items() if n > 0)
     if loaded_days:
-        _land_days(source, landing_root, loaded_days, parallelism)
+        _land_days(spark, source, landing_root, counts, parallelism, rows_per_file)
         files = landing.list_csv_files(spark, [f"{landing.day_folder(landing_root, d)}/*" for d in loaded_days])
         bad = (
             landing.day_checks(landing.file_checks(spark, files))
