@@ -32,7 +32,8 @@ CASES = [
     ("filter_status", jobs.filter_status, reports.fact_filter_sql("variation_status = 'LATE'"), False),
     ("filter_status_in", jobs.filter_status_in,
      reports.fact_filter_sql("variation_status IN ('LATE', 'OFF ROUTE')"), False),
-    ("filter_day", jobs.filter_day,
+    ("filter_day_latest", jobs.filter_day, reports.LATEST_DAY_FACT_SQL, False),
+    ("filter_day", lambda spark, tables: jobs.filter_day(spark, tables, "2025-10-15"),
      reports.fact_filter_sql("actual_timestamp_utc >= TIMESTAMPTZ '2025-10-15 00:00:00+00' "
                              "AND actual_timestamp_utc < TIMESTAMPTZ '2025-10-16 00:00:00+00'"), False),
     ("event_date", jobs.event_date, columns.EVENT_DATE_SQL, False),

@@ -100,7 +100,10 @@ def filter_recent_days(
     return filters.filter_recent_days(_fact(spark, tables_dir), as_of, days)
 
 
-def filter_day(spark: SparkSession, tables_dir: str, day: dt.date | str = "2025-10-15") -> DataFrame:
+def filter_day(spark: SparkSession, tables_dir: str, day: dt.date | str | None = None) -> DataFrame:
+    """Fact rows of one UTC day (default: the latest day of the source)."""
+    if day is None:
+        day = _day_or_latest(read_movements(spark, tables_dir), None)
     return filters.filter_day(_fact(spark, tables_dir), day)
 
 

@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackside.functions.timeparts import utc_date, utc_hour_bucket
 from trackside.operators import aggregates, arrays, filters, ranking
 from trackside.schemas import DISQUALIFYING_STATUSES, LATE, OFF_ROUTE, ON_TIME
 
@@ -128,12 +127,6 @@ def recent_fact(fact: DataFrame, as_of: dt.date | str | None = None, days: int =
     return filters.filter_recent_days(fact, as_of, days)
 
 
-def with_date_hour(fact: DataFrame) -> DataFrame:
-    return fact.withColumn("actual_date", utc_date("actual_timestamp_utc")).withColumn(
-        "actual_hour", utc_hour_bucket("actual_timestamp_utc")
-    )
-
-
 # Reference SQL (DuckDB) over the source tables ``movements`` and
 # ``operating_companies``. Ties are broken as in the library.
 FACT_CTE = """
@@ -242,3 +235,9 @@ HAVING count(CASE WHEN variation_status IN ('LATE', 'OFF ROUTE') THEN 1 END) > 0
 def fact_filter_sql(where: str) -> str:
     """Reference SQL for a filter over the fact."""
     return FACT_CTE + f"SELECT * FROM fact WHERE {where}"
+
+
+LATEST_DAY_FACT_SQL = fact_filter_sql(
+    "CAST(timezone('UTC', actual_timestamp_utc) AS DATE) = "
+    "(SELECT max(CAST(timezone('UTC', actual_timestamp) AS DATE)) FROM movements)"
+)

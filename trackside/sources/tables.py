@@ -51,14 +51,14 @@ def with_partition_date(df: DataFrame) -> DataFrame:
 def write_partitioned(movements: DataFrame, table_path: str, mode: str = "overwrite") -> None:
     """Store movements as Parquet with one partition folder per UTC day.
 
-    Rows are range-partitioned by (day, time) before writing: each task
-    writes one or two day folders, and a day holding a third of all rows is
-    spread over many tasks instead of landing in one. Rows with a NULL time go
-    to the NULL-date partition.
+    Rows are rebalanced by day before writing: each task writes one day
+    folder, adaptive execution merges small days into fewer tasks and splits
+    a day holding a third of all rows over many tasks, each near the advisory
+    partition size. Rows with a NULL time go to the NULL-date partition.
     """
     staged = with_partition_date(conform(movements))
     (
-        staged.repartitionByRange(PARTITION_COLUMN, "actual_timestamp")
+        staged.hint("rebalance", PARTITION_COLUMN)
         .write.mode(mode)
         .partitionBy(PARTITION_COLUMN)
         .parquet(table_path)
