@@ -10,7 +10,6 @@ import io
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from helpers import movement, movements_df, ts
 from trackside.plans import ingest

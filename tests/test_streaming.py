@@ -4,7 +4,6 @@ import csv
 import io
 import os
 
-from pyspark.sql import functions as F
 
 from helpers import companies_df, movement, movements_df, ts
 from trackside.plans import models, reports

@@ -12,10 +12,8 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
-from trackside.functions.timeparts import utc_date
 from trackside.operators import aggregates, filters
 from trackside.plans import columns, dashboard, ingest, models, quality, refresh, reports
 from trackside.session import configure, new_work_dir
