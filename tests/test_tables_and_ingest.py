@@ -107,3 +107,32 @@ def test_backfill_restart_converges(spark, source, scratch):
     assert [tuple(r) for r in report2.orderBy("day").collect()] == got
     assert rows_of(tables.read_stored(spark, table)) == once
     assert tables.read_stored(spark, table).count() == 5
+
+
+@pytest.mark.parametrize(
+    "tamper",
+    [
+        lambda text: text.replace("toc_id", "toc", 1),
+        lambda text: text.replace("2024-01-15 13:45:00.500000+00:00", "2024-01-15 13:61:00+00:00"),
+        lambda text: text.replace("2024-01-15 13:45:00.500000+00:00", "2024-01-16 13:45:00+00:00"),
+    ],
+    ids=["header", "value", "other-day"],
+)
+def test_guarded_load_fails_and_keeps_the_table(spark, source, scratch, tamper):
+    root, table = f"{scratch}/landing", f"{scratch}/table"
+    ingest.ingest_day(spark, source, root, table, "2024-01-15")
+    before = rows_of(tables.read_stored(spark, table))
+    folder = os.path.join(root.replace("file:", ""), "movements", "2024-01-15")
+    changed = 0
+    for name in os.listdir(folder):
+        if name.endswith(".csv"):
+            path = os.path.join(folder, name)
+            text = open(path, newline="").read()
+            new = tamper(text)
+            changed += new != text
+            with open(path, "w", newline="") as f:
+                f.write(new)
+    assert changed
+    with pytest.raises(Exception):
+        ingest.load_landed_days(spark, root, table, [dt.date(2024, 1, 15)])
+    assert rows_of(tables.read_stored(spark, table)) == before

@@ -176,6 +176,23 @@ def _land_days(
         list(pool.map(land, days))
 
 
+def load_landed_days(spark: SparkSession, landing_root: str, table_path: str, days: list[dt.date]) -> None:
+    """Load the landed files of ``days`` into their partitions in one guarded pass.
+
+    Spark checks each file's header against the 29 names; a malformed value
+    or a row outside its folder's day raises inside the write. Any failure
+    fails the job before its commit, leaving the table as it was.
+    """
+    files = landing.list_csv_files(spark, [f"{landing.day_folder(landing_root, d)}/*" for d in days])
+    if not files:
+        return
+    records = landing.read_data_records(spark, files, verify_header=True)
+    dated = guard_folder_day(
+        records.withColumn("_folder_day", landing.folder_day(F.col("file_path"))), "_folder_day", "_valid"
+    )
+    replace_partitions(dated, table_path)
+
+
 def backfill_days(
     spark: SparkSession,
     source: DataFrame,
@@ -191,11 +208,11 @@ def backfill_days(
     1. Count source rows per day (one aggregate over the range).
     2. Land each non-empty day, replacing its folder (days run concurrently,
        from one staged extract of the range when there are several).
-    3. Validate all landed files of those days in one pass; any failure stops
-       the run before the table is touched.
-    4. Replace the partitions of those days in one dynamic-overwrite write,
-       guarded so that a row of another day fails the job.
-    5. Audit the stored partitions.
+    3. Read the landed files back and replace the partitions of those days in
+       one dynamic-overwrite write. The same pass checks every header (Spark's
+       header check), every value and every row's day; any failure fails the
+       job before its commit, so the table stays as it was.
+    4. Audit the stored partitions.
 
     Empty days are skipped: nothing is landed or loaded and their earlier
     files and partitions stay. Every step overwrites what it writes, so
@@ -206,20 +223,7 @@ def backfill_days(
     loaded_days = sorted(d for d, n in counts.items() if n > 0)
     if loaded_days:
         _land_days(spark, source, landing_root, counts, parallelism, rows_per_file)
-        files = landing.list_csv_files(spark, [f"{landing.day_folder(landing_root, d)}/*" for d in loaded_days])
-        bad = (
-            landing.day_checks(landing.file_checks(spark, files))
-            .where(F.col("status") != "ok")
-            .select("day")
-            .collect()
-        )
-        if bad:
-            raise RuntimeError(f"landed files failed validation for days {[r['day'] for r in bad]}")
-        records = landing.read_data_records(spark, files)
-        dated = guard_folder_day(
-            records.withColumn("_folder_day", landing.folder_day(F.col("file_path"))), "_folder_day"
-        )
-        replace_partitions(dated, table_path)
+        load_landed_days(spark, landing_root, table_path, loaded_days)
     audited = {r["day"]: int(r["num_rows"]) for r in audit_days(spark, table_path, first, last).collect()} if loaded_days else {}
     rows = []
     day = first

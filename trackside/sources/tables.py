@@ -146,11 +146,20 @@ def replace_partitions(dated_rows: DataFrame, table_path: str) -> None:
     )
 
 
-def guard_folder_day(rows: DataFrame, day_col: str) -> DataFrame:
-    """Attach ``actual_date`` from ``day_col``, failing on any row of another UTC day."""
+def guard_folder_day(rows: DataFrame, day_col: str, valid_col: str | None = None) -> DataFrame:
+    """Attach ``actual_date`` from ``day_col``, failing on any row of another UTC day.
+
+    With ``valid_col``, a row whose flag is false (a malformed record) fails
+    the job as well. The check sits in the partition column itself, so it
+    runs for every written row and cannot be pruned away.
+    """
     ok = F.col("actual_timestamp").isNotNull() & (utc_date("actual_timestamp") == F.col(day_col))
+    if valid_col is not None:
+        ok = ok & F.col(valid_col)
     guarded = F.when(ok, F.col(day_col)).otherwise(
-        F.raise_error(F.concat(F.lit("row outside its landing day "), F.col(day_col).cast("string")))
+        F.raise_error(
+            F.concat(F.lit("malformed record or row outside its landing day "), F.col(day_col).cast("string"))
+        )
     )
     return rows.withColumn(PARTITION_COLUMN, guarded.cast("date"))
 
