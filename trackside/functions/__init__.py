@@ -1 +1 @@
-
+"""Column expressions built from Spark functions: UTC calendar parts of timestamps."""

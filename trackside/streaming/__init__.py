@@ -1 +1 @@
-
+"""Structured Streaming versions of the reports and continuous landing ingestion."""
