@@ -98,12 +98,30 @@ def write_changelog(batch: DataFrame, batch_id: int, path: str) -> None:
     )
 
 
+def _start(writer, spark: SparkSession, state_partitions: int | None) -> StreamingQuery:
+    """Start a query; ``state_partitions`` fixes its number of state partitions.
+
+    A stateful query keeps the shuffle partition count it first started with
+    (it is stored in the checkpoint), so size it for the state it will hold:
+    hundreds for a large stream, the core count for a small one.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    if state_partitions:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def start_changelog(
     aggregate: DataFrame,
     output_path: str,
     checkpoint_path: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Run a streaming aggregation in update mode into a changelog at ``output_path``."""
     spark = aggregate.sparkSession
@@ -117,7 +135,7 @@ def start_changelog(
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _start(writer, spark, state_partitions)
 
 
 def current(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
@@ -179,6 +197,7 @@ def start_freshness_monitor(
     error_after_seconds: float = 7200.0,
     available_now: bool = True,
     processing_time: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Grade, at every micro-batch, how far the newest event time lags the clock.
 
@@ -215,7 +234,7 @@ def start_freshness_monitor(
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _start(writer, spark, state_partitions)
 
 
 def read_freshness_log(spark: SparkSession, path: str) -> DataFrame:
