@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from trackside.functions import timeparts
+from trackside.plans.sqltext import naive_utc
 
 TS = "actual_timestamp"
 
@@ -30,22 +31,27 @@ def partition_label(movements: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB) over ``movements``.
-EVENT_DATE_SQL = (
-    "SELECT actual_timestamp, CAST(timezone('UTC', actual_timestamp) AS DATE) AS event_date FROM movements"
+EVENT_DATE_SQL = naive_utc(
+    "SELECT actual_timestamp, CAST(timezone('UTC', actual_timestamp) AS DATE) AS event_date FROM movements",
+    ["actual_timestamp"],
 )
-TIME_OF_DAY_SQL = (
+TIME_OF_DAY_SQL = naive_utc(
     "SELECT actual_timestamp, strftime(timezone('UTC', actual_timestamp), '%H:%M:%S.%f') AS time_of_day "
-    "FROM movements"
+    "FROM movements",
+    ["actual_timestamp"],
 )
-HOUR_BUCKET_SQL = (
+HOUR_BUCKET_SQL = naive_utc(
     "SELECT actual_timestamp, strftime(timezone('UTC', actual_timestamp), '%H:00:00') AS actual_hour "
-    "FROM movements"
+    "FROM movements",
+    ["actual_timestamp"],
 )
-FORMAT_DAY_SQL = (
+FORMAT_DAY_SQL = naive_utc(
     "SELECT actual_timestamp, strftime(timezone('UTC', actual_timestamp), '%Y-%m-%d') AS day_text "
-    "FROM movements"
+    "FROM movements",
+    ["actual_timestamp"],
 )
-PARTITION_LABEL_SQL = (
+PARTITION_LABEL_SQL = naive_utc(
     "SELECT actual_timestamp, strftime(timezone('UTC', actual_timestamp), '%Y%m%d') AS partition_label "
-    "FROM movements"
+    "FROM movements",
+    ["actual_timestamp"],
 )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trackside.functions.timeparts import as_date, in_utc_day, in_utc_days, utc_date
+from trackside.plans.sqltext import SOURCE_TIMESTAMPS, naive_utc
 from trackside.schemas import MOVEMENT_NAMES, MOVEMENTS_SCHEMA
 from trackside.session import new_work_dir
 from trackside.sources import landing
@@ -281,9 +282,11 @@ __all__ = [
 _UTC_DAY = "CAST(timezone('UTC', actual_timestamp) AS DATE)"
 _LATEST_DAY = f"(SELECT max({_UTC_DAY}) FROM movements)"
 
-EXTRACT_LATEST_DAY_SQL = f"SELECT * FROM movements WHERE {_UTC_DAY} = {_LATEST_DAY}"
+EXTRACT_LATEST_DAY_SQL = naive_utc(
+    f"SELECT * FROM movements WHERE {_UTC_DAY} = {_LATEST_DAY}", SOURCE_TIMESTAMPS
+)
 
-WRITE_PARTITIONED_SQL = f"SELECT *, {_UTC_DAY} AS actual_date FROM movements"
+WRITE_PARTITIONED_SQL = naive_utc(f"SELECT *, {_UTC_DAY} AS actual_date FROM movements", SOURCE_TIMESTAMPS)
 
 _DAY_COUNTS = f"""
 WITH counts AS (

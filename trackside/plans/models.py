@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackside.operators.joins import DEFAULT_BROADCAST_ROW_LIMIT, lookup_join
+from trackside.plans.sqltext import naive_utc
 from trackside.schemas import FACT_NAMES, JOINED_NAMES, MOVEMENT_NAMES, STAGED_RENAMES
 
 
@@ -75,8 +76,8 @@ def join_companies_keep(
 
 
 # Reference SQL (DuckDB) for the models, over the source tables registered
-# under their own names. UTC parts use epoch microseconds, as the library does.
-STG_MOVEMENTS_SQL = """
+# under their own names; timestamps come out as UTC wall-clock values.
+STG_MOVEMENTS_SQL = naive_utc("""
 SELECT event_type, gbtt_timestamp AS gbtt_timestamp_utc, original_loc_stanox,
        planned_timestamp AS planned_timestamp_utc, timetable_variation,
        original_loc_timestamp AS original_loc_timestamp_utc,
@@ -86,18 +87,18 @@ SELECT event_type, gbtt_timestamp AS gbtt_timestamp_utc, original_loc_stanox,
        offroute_ind, variation_status, train_service_code, toc_id AS toc_guid, loc_stanox,
        auto_expected, direction_ind, route, planned_event_type, next_report_stanox, line_ind
 FROM movements
-"""
+""", ["gbtt_timestamp_utc", "planned_timestamp_utc", "original_loc_timestamp_utc", "actual_timestamp_utc"])
 
 STG_OPERATING_COMPANIES_SQL = "SELECT toc_id, company_name FROM operating_companies"
 
-JOIN_COMPANIES_SQL = """
+JOIN_COMPANIES_SQL = naive_utc("""
 SELECT m.event_type, m.actual_timestamp AS actual_timestamp_utc, m.event_source,
        m.train_id AS train_guid, m.variation_status, m.toc_id AS toc_guid, c.company_name
 FROM movements m LEFT JOIN operating_companies c ON m.toc_id = c.toc_id
-"""
+""", ["actual_timestamp_utc"])
 
-FCT_MOVEMENTS_SQL = """
+FCT_MOVEMENTS_SQL = naive_utc("""
 SELECT m.event_type, m.actual_timestamp AS actual_timestamp_utc, m.event_source,
        m.train_id AS train_guid, m.toc_id AS toc_guid, c.company_name, m.variation_status
 FROM movements m LEFT JOIN operating_companies c ON m.toc_id = c.toc_id
-"""
+""", ["actual_timestamp_utc"])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trackside.operators.joins import DEFAULT_BROADCAST_ROW_LIMIT, rows_without_match
+from trackside.plans.sqltext import naive_utc
 from trackside.schemas import ACCEPTED_VALUES, CHECKED_COLUMNS, LATE, MOVEMENT_NAMES
 
 REPORT_SCHEMA = T.StructType(
@@ -311,7 +312,7 @@ WHERE NOT EXISTS (SELECT 1 FROM operating_companies c WHERE c.toc_id = m.toc_id)
 GROUP BY toc_id
 """
 
-DUPLICATE_MOVEMENT_ROWS_SQL = """
+DUPLICATE_MOVEMENT_ROWS_SQL = naive_utc("""
 SELECT train_id, actual_timestamp, loc_stanox, event_type, copies FROM (
   SELECT *, count(*) AS copies FROM movements GROUP BY ALL HAVING count(*) > 1)
-"""
+""", ["actual_timestamp"])

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackside.operators import aggregates, arrays, filters, ranking
+from trackside.plans.sqltext import naive_utc
 from trackside.schemas import DISQUALIFYING_STATUSES, LATE, OFF_ROUTE, ON_TIME
 
 
@@ -234,7 +235,7 @@ HAVING count(CASE WHEN variation_status IN ('LATE', 'OFF ROUTE') THEN 1 END) > 0
 
 def fact_filter_sql(where: str) -> str:
     """Reference SQL for a filter over the fact."""
-    return FACT_CTE + f"SELECT * FROM fact WHERE {where}"
+    return naive_utc(FACT_CTE + f"SELECT * FROM fact WHERE {where}", ["actual_timestamp_utc"])
 
 
 LATEST_DAY_FACT_SQL = fact_filter_sql(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from trackside.functions.timeparts import utc_date, utc_hour_bucket
 from trackside.operators import ranking
+from trackside.plans.sqltext import naive_utc
 from trackside.schemas import EARLY, LATE
 
 
@@ -87,7 +88,7 @@ def location_peak_hours(movements: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB) over ``movements``: a gap of more than six hours starts a run.
-TRAIN_RUN_DELAY_GROWTH_SQL = """
+TRAIN_RUN_DELAY_GROWTH_SQL = naive_utc("""
 WITH r AS (
   SELECT train_id, actual_timestamp,
          CASE WHEN variation_status = 'LATE' THEN coalesce(timetable_variation, 0)
@@ -112,7 +113,7 @@ SELECT train_id, min(actual_timestamp) AS run_start, max(actual_timestamp) AS ru
          AS delay_growth,
        CAST(max(delay) AS BIGINT) AS max_delay
 FROM n GROUP BY train_id, run_no
-"""
+""", ["run_start", "run_end"])
 
 LOCATION_PEAK_HOURS_SQL = """
 SELECT loc_stanox, actual_hour, late_records FROM (
