@@ -103,6 +103,17 @@ def skip_empty_days(spark: SparkSession, source: DataFrame, first: dt.date | str
     )
 
 
+# Target size of one landing CSV file, in rows; a day is written as
+# ceil(rows / LANDING_ROWS_PER_FILE) files, so large days land in several parts
+# that load in parallel and small days land as one file.
+LANDING_ROWS_PER_FILE = 1_000_000
+
+
+def _sized(rows: DataFrame, row_count: int, rows_per_file: int) -> DataFrame:
+    files = max(1, math.ceil(row_count / rows_per_file))
+    return rows.coalesce(1) if files == 1 else rows.repartition(files)
+
+
 def export_day_direct(
     spark: SparkSession, source: DataFrame, landing_root: str, day: dt.date | str
 ) -> DataFrame:
@@ -117,21 +128,10 @@ def export_day_direct(
     exported = rows.agg(F.count(F.lit(1)).alias("n")).first()["n"]
     if exported == 0:
         return spark.createDataFrame([(day, "skipped", 0)], EXPORT_SCHEMA)
-    landing.land_day(rows, landing_root, day)
+    landing.land_day(_sized(rows, exported, LANDING_ROWS_PER_FILE), landing_root, day)
     return spark.createDataFrame([(day, "exported", int(exported))], EXPORT_SCHEMA)
 
 
-# Target size of one landing CSV file, in rows; a day is written as
-# ceil(rows / LANDING_ROWS_PER_FILE) files, so large days land in several parts
-# that load in parallel and small days land as one file.
-LANDING_ROWS_PER_FILE = 1_000_000
-
-
-def _sized(rows: DataFrame, row_count: int, rows_per_file: int) -> DataFrame:
-    files = max(1, math.ceil(row_count / rows_per_file))
-    return rows.coalesce(1) if files == 1 else rows.repartition(files)
-
-
 def _land_days(
     spark: SparkSession,
     source: DataFrame,
