@@ -94,3 +94,22 @@ def test_calendar_parts_ignore_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert tuple(row) == (dt.date(2023, 6, 1), "23:00:00", "23:30:00.000042")
+
+
+def test_correction_summary_matches_originals(spark):
+    from trackside.plans import quality
+
+    planned = ts("2023-05-01 08:00:00")
+    rows = [
+        movement(train_id="C1", loc_stanox="00001", planned_timestamp=planned,
+                 actual_timestamp=ts("2023-05-01 08:01:00"), correction_ind=False),
+        movement(train_id="C1", loc_stanox="00001", planned_timestamp=planned,
+                 actual_timestamp=ts("2023-05-01 08:03:00"), correction_ind=True),
+        # A correction with no original report.
+        movement(train_id="C2", loc_stanox="00002", planned_timestamp=planned,
+                 actual_timestamp=ts("2023-05-01 07:58:00"), correction_ind=True),
+        # No planned time: not part of any report key.
+        movement(train_id="C3", loc_stanox="00003", actual_timestamp=ts("2023-05-01 09:00:00"), correction_ind=True),
+    ]
+    got = [tuple(r) for r in quality.correction_summary(movements_df(spark, rows)).collect()]
+    assert got == [(dt.date(2023, 5, 1), 2, 1, 120.0, 120.0)]

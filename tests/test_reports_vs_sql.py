@@ -50,6 +50,7 @@ CASES = [
     ("check_lookup_unique", jobs.check_lookup_unique, quality.CHECK_LOOKUP_UNIQUE_SQL, False),
     ("unmatched_company_ids", jobs.unmatched_company_ids, quality.UNMATCHED_COMPANY_IDS_SQL, False),
     ("duplicate_movement_rows", jobs.duplicate_movement_rows, quality.DUPLICATE_MOVEMENT_ROWS_SQL, False),
+    ("correction_summary", jobs.correction_summary, quality.CORRECTION_SUMMARY_SQL, False),
     ("status_counts_by_company", jobs.status_counts_by_company, dashboard.STATUS_COUNTS_BY_COMPANY_SQL, False),
     ("daily_status_counts", jobs.daily_status_counts, dashboard.DAILY_STATUS_COUNTS_SQL, False),
     ("company_daily_late_counts", jobs.company_daily_late_counts, dashboard.COMPANY_DAILY_LATE_COUNTS_SQL, False),

@@ -223,6 +223,10 @@ def duplicate_movement_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_movement_rows(read_movements(spark, tables_dir))
 
 
+def correction_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.correction_summary(read_movements(spark, tables_dir))
+
+
 # Dashboard and trend reports --------------------------------------------
 
 

@@ -316,3 +316,87 @@ DUPLICATE_MOVEMENT_ROWS_SQL = naive_utc("""
 SELECT train_id, actual_timestamp, loc_stanox, event_type, copies FROM (
   SELECT *, count(*) AS copies FROM movements GROUP BY ALL HAVING count(*) > 1)
 """, ["actual_timestamp"])
+
+
+# A correction re-reports an earlier movement: the same train, location,
+# event type and planned time, with correction_ind set and a moved actual time.
+CORRECTION_KEY = ["train_id", "loc_stanox", "event_type", "planned_timestamp"]
+
+
+def correction_summary(movements: DataFrame) -> DataFrame:
+    """Per UTC day: correction records, how many match an original report, and how far they move it.
+
+    One decomposable aggregate per report key gives the original's time and
+    the corrections' count, time sum and extremes, so the shuffle carries a
+    few numbers per key and a key holding many rows is reduced before it.
+    Rows with a NULL key part, time or flag are left out. A key's corrections
+    count on the UTC day of its first correction; the shift is measured from
+    the key's earliest original report.
+    """
+    micros = F.unix_micros("actual_timestamp")
+    corr = F.col("correction_ind")
+    complete = F.col("actual_timestamp").isNotNull() & corr.isNotNull()
+    for c in CORRECTION_KEY:
+        complete = complete & F.col(c).isNotNull()
+    keyed = movements.where(complete)
+    per_key = (
+        keyed.groupBy(*CORRECTION_KEY)
+        .agg(
+            F.min(F.when(~corr, micros)).alias("original"),
+            F.count_if(corr).alias("n"),
+            F.sum(F.when(corr, micros)).alias("corr_sum"),
+            F.min(F.when(corr, micros)).alias("corr_min"),
+            F.max(F.when(corr, micros)).alias("corr_max"),
+        )
+        .where(F.col("n") > 0)
+    )
+    matched = F.col("original").isNotNull()
+    shift_sum = F.when(matched, F.col("corr_sum") - F.col("n") * F.col("original"))
+    widest = F.when(
+        matched,
+        F.greatest(F.abs(F.col("corr_min") - F.col("original")), F.abs(F.col("corr_max") - F.col("original"))),
+    )
+    day = F.date_from_unix_date(
+        ((F.col("corr_min") - F.pmod("corr_min", F.lit(86_400_000_000))) / F.lit(86_400_000_000)).cast("int")
+    )
+    return (
+        per_key.select(
+            day.alias("actual_date"),
+            "n",
+            F.when(matched, F.col("n")).alias("m"),
+            shift_sum.alias("s"),
+            widest.alias("w"),
+        )
+        .groupBy("actual_date")
+        .agg(
+            F.sum("n").cast("bigint").alias("corrections"),
+            F.coalesce(F.sum("m"), F.lit(0)).cast("bigint").alias("matched"),
+            (F.sum("s") / F.sum("m") / F.lit(1e6)).alias("avg_shift_seconds"),
+            (F.max("w") / F.lit(1e6)).alias("max_abs_shift_seconds"),
+        )
+    )
+
+
+CORRECTION_SUMMARY_SQL = """
+WITH k AS (
+  SELECT train_id, loc_stanox, event_type, planned_timestamp,
+         min(CASE WHEN NOT correction_ind THEN epoch_us(actual_timestamp) END) AS original,
+         count(CASE WHEN correction_ind THEN 1 END) AS n,
+         sum(CASE WHEN correction_ind THEN epoch_us(actual_timestamp) END) AS corr_sum,
+         min(CASE WHEN correction_ind THEN epoch_us(actual_timestamp) END) AS corr_min,
+         max(CASE WHEN correction_ind THEN epoch_us(actual_timestamp) END) AS corr_max
+  FROM movements
+  WHERE actual_timestamp IS NOT NULL AND correction_ind IS NOT NULL AND train_id IS NOT NULL
+    AND loc_stanox IS NOT NULL AND event_type IS NOT NULL AND planned_timestamp IS NOT NULL
+  GROUP BY ALL HAVING count(CASE WHEN correction_ind THEN 1 END) > 0
+)
+SELECT CAST(DATE '1970-01-01' + CAST(floor(corr_min / 86400000000) AS INTEGER) AS DATE) AS actual_date,
+       CAST(sum(n) AS BIGINT) AS corrections,
+       CAST(coalesce(sum(CASE WHEN original IS NOT NULL THEN n END), 0) AS BIGINT) AS matched,
+       sum(CASE WHEN original IS NOT NULL THEN corr_sum - n * original END)
+         / sum(CASE WHEN original IS NOT NULL THEN n END) / 1e6 AS avg_shift_seconds,
+       max(CASE WHEN original IS NOT NULL
+                THEN greatest(abs(corr_min - original), abs(corr_max - original)) END) / 1e6
+         AS max_abs_shift_seconds
+FROM k GROUP BY 1
+"""
