@@ -108,3 +108,27 @@ def test_risk_model_beats_chance_on_held_out_days(spark, data_dir):
     scored = jobs.late_risk_model(spark, os.path.join(data_dir, "sf0.01"))
     assert risk.held_out_auc(scored) > 0.55
     assert scored.where("late_probability < 0 OR late_probability > 1").count() == 0
+
+
+def test_weighted_training_equals_row_training(spark, data_dir, scratch):
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.functions import vector_to_array
+
+    tables = os.path.join(data_dir, "sf0.001")
+    joined = models.join_companies_keep(
+        read_movements(spark, tables), read_companies(spark, tables), ["loc_stanox", "event_type"]
+    )
+    features = risk.risk_features(joined)
+    # Saved and reloaded, as the library scores, so no training summary travels with the model.
+    risk._pipeline(0.01, 100).fit(features.withColumn("weight", F.lit(1.0))).save(f"{scratch}/rows")
+    risk._pipeline(0.01, 100).fit(risk.weighted_training_rows(features)).save(f"{scratch}/weighted")
+    rows_fit = PipelineModel.load(f"{scratch}/rows")
+    weighted_fit = PipelineModel.load(f"{scratch}/weighted")
+
+    def probabilities(model):
+        scored = model.transform(features).select(vector_to_array("probability")[1].alias("p"))
+        return [r.p for r in scored.collect()]
+
+    a, b = probabilities(rows_fit), probabilities(weighted_fit)
+    assert len(a) == len(b) > 0
+    assert max(abs(x - y) for x, y in zip(a, b)) < 1e-3

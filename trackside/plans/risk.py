@@ -61,7 +61,7 @@ def _pipeline(reg_param: float, max_iter: int) -> Pipeline:
         inputCols=[f"{c}_vec" for c in CATEGORICAL] + ["hour_vec"], outputCol="features"
     )
     lr = LogisticRegression(
-        featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter
+        featuresCol="features", labelCol="label", weightCol="weight", regParam=reg_param, maxIter=max_iter
     )
     return Pipeline(stages=[*indexers, encoder, assembler, lr])
 
@@ -94,6 +94,25 @@ def time_cutoff(features: DataFrame, train_fraction: float = 0.8) -> dt.datetime
     return dt.datetime.fromtimestamp(q / 1e6, tz=dt.timezone.utc)
 
 
+def weighted_training_rows(history: DataFrame) -> DataFrame:
+    """Training rows collapsed to one row per (features, label) with its count as weight.
+
+    Every feature is categorical, so movements with equal features differ only
+    in their label; the weighted likelihood of these rows equals that of all
+    rows. The optimiser's passes then run over at most (companies x locations
+    x hours x event types x 2) rows instead of the whole history.
+    """
+    keys = [*CATEGORICAL, "hour"]
+    counts = history.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("label").alias("_late")
+    )
+    late = counts.select(*keys, F.lit(1.0).alias("label"), F.col("_late").cast("double").alias("weight"))
+    on_time = counts.select(
+        *keys, F.lit(0.0).alias("label"), (F.col("_n") - F.col("_late")).cast("double").alias("weight")
+    )
+    return late.unionByName(on_time).where(F.col("weight") > 0)
+
+
 def fit_risk_model(
     features: DataFrame,
     model_path: str,
@@ -103,6 +122,9 @@ def fit_risk_model(
 ) -> RiskModel:
     """Train on the rows before ``cutoff`` (default: the 80% time quantile).
 
+    Training runs on the weighted per-feature counts of those rows, which
+    give the same fit as the rows themselves.
+
     The fitted pipeline is saved to ``model_path`` and scoring uses the saved
     copy: the artefact can be reused by later jobs, and the reloaded model
     carries no training summary (which holds the session and cannot be
@@ -111,7 +133,8 @@ def fit_risk_model(
     if cutoff is None:
         cutoff = time_cutoff(features)
     history = features.where(F.col("actual_timestamp") < F.lit(cutoff))
-    _pipeline(reg_param, max_iter).fit(history).write().overwrite().save(model_path)
+    training = weighted_training_rows(history)
+    _pipeline(reg_param, max_iter).fit(training).write().overwrite().save(model_path)
     return RiskModel(PipelineModel.load(model_path), cutoff)
 
 
