@@ -110,3 +110,22 @@ def test_landing_stream_withdraws_a_day_when_a_bad_file_arrives(spark, scratch):
     assert days == {"2024-01-16": 3}
     report = {r["day"].isoformat(): r["status"] for r in landing_files.validate_landing(spark, root).collect()}
     assert report == {"2024-01-15": "failed", "2024-01-16": "ok"}
+
+
+def test_snapshots_keep_the_current_report_unchanged(spark, scratch):
+    source, out = f"{scratch}/source", f"{scratch}/out"
+    companies = companies_df(spark, LOOKUP)
+    for i in range(3):
+        write_batch(spark, source, i)
+    fact = live.streaming_fact(live.movement_stream(spark, source), companies)
+    keys = ["train_guid", "company_name"]
+    run(live.start_changelog(live.pair_bad_counts(fact), f"{out}/pairs", f"{out}/ck", keys=keys, snapshot_every=1))
+    snaps = live._batch_ids(spark, live.snapshot_path(f"{out}/pairs"))
+    assert snaps == [1, 2]
+    all_rows = movements_df(spark, [r for b in BATCHES for r in b])
+    expected = {tuple(r) for r in reports.never_late_or_off_route(models.build_fact(all_rows, companies)).collect()}
+    assert {tuple(r) for r in live.read_never_late_or_off_route(spark, f"{out}/pairs").collect()} == expected
+    # Replaying the last batch's snapshot step changes nothing.
+    last = spark.read.parquet(f"{out}/pairs").where("batch_id = 2").drop("batch_id")
+    live.write_changelog(last, 2, f"{out}/pairs", keys, 1)
+    assert {tuple(r) for r in live.read_never_late_or_off_route(spark, f"{out}/pairs").collect()} == expected

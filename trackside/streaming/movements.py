@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -87,10 +88,9 @@ def newest_event(stream: DataFrame) -> DataFrame:
 # Changelog sink ------------------------------------------------------------
 
 
-def write_changelog(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Write one micro-batch's updated groups into its own batch partition (idempotent)."""
+def _write_batch_partition(df: DataFrame, batch_id: int, path: str) -> None:
     (
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
@@ -98,6 +98,34 @@ def write_changelog(batch: DataFrame, batch_id: int, path: str) -> None:
     )
 
 
+def snapshot_path(path: str) -> str:
+    """Where the snapshots of the changelog at ``path`` are kept."""
+    return f"{path.rstrip('/')}-snapshots"
+
+
+def write_changelog(
+    batch: DataFrame,
+    batch_id: int,
+    path: str,
+    keys: list[str] | None = None,
+    snapshot_every: int = 0,
+) -> None:
+    """Write one micro-batch's updated groups into its own batch partition (idempotent).
+
+    With ``keys`` and ``snapshot_every``, every that many batches the current
+    value of every group is also written as a snapshot, so that reading the
+    current report needs the latest snapshot and the batches after it only.
+    """
+    _write_batch_partition(batch, batch_id, path)
+    if keys is not None and snapshot_every > 0 and batch_id > 0 and batch_id % snapshot_every == 0:
+        spark = batch.sparkSession
+        if batch_id in _batch_ids(spark, snapshot_path(path)):
+            return  # a replayed batch: its snapshot is already written
+        state = current(spark, path, keys, upto=batch_id)
+        # Each snapshot is its own folder, so writing it never overwrites what it reads.
+        state.write.mode("overwrite").parquet(f"{snapshot_path(path)}/batch_id={batch_id}")
+
+
 def _start(writer, spark: SparkSession, state_partitions: int | None) -> StreamingQuery:
     """Start a query; ``state_partitions`` fixes its number of state partitions.
 
@@ -122,14 +150,22 @@ def start_changelog(
     available_now: bool = True,
     processing_time: str | None = None,
     state_partitions: int | None = None,
+    keys: list[str] | None = None,
+    snapshot_every: int = 0,
 ) -> StreamingQuery:
-    """Run a streaming aggregation in update mode into a changelog at ``output_path``."""
+    """Run a streaming aggregation in update mode into a changelog at ``output_path``.
+
+    Give the aggregate's grouping ``keys`` and ``snapshot_every`` to keep
+    reads of the current report bounded as the changelog grows.
+    """
     spark = aggregate.sparkSession
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE_PROVIDER)
     writer = (
         aggregate.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(lambda batch, batch_id: write_changelog(batch, batch_id, output_path))
+        .foreachBatch(
+            lambda batch, batch_id: write_changelog(batch, batch_id, output_path, keys, snapshot_every)
+        )
     )
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
@@ -138,9 +174,39 @@ def start_changelog(
     return _start(writer, spark, state_partitions)
 
 
-def current(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Latest value of every group in a changelog (the row with the highest batch_id)."""
+def _batch_ids(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids present under ``path``, from Spark's file listing (no data read)."""
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return []
+        raise
+    ids = set()
+    for f in files:
+        for part in f.split("/"):
+            if part.startswith("batch_id="):
+                ids.add(int(part.split("=", 1)[1]))
+    return sorted(ids)
+
+
+def current(spark: SparkSession, path: str, keys: list[str], upto: int | None = None) -> DataFrame:
+    """Latest value of every group in a changelog (the row with the highest batch_id).
+
+    Starts from the newest snapshot (at or before ``upto``) when there is one
+    and reads only the batch partitions after it.
+    """
     log = spark.read.parquet(path)
+    snapshots = [i for i in _batch_ids(spark, snapshot_path(path)) if upto is None or i <= upto]
+    if snapshots:
+        base = snapshots[-1]
+        log = (
+            spark.read.parquet(snapshot_path(path))
+            .where(F.col("batch_id") == base)
+            .unionByName(log.where(F.col("batch_id") > base))
+        )
+    if upto is not None:
+        log = log.where(F.col("batch_id") <= upto)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     if not keys:
         latest = log.agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
@@ -220,7 +286,7 @@ def start_freshness_monitor(
             .when(F.col("lag_seconds") <= error_after_seconds, "warn")
             .otherwise("error"),
         )
-        write_changelog(graded, batch_id, output_path)
+        _write_batch_partition(graded, batch_id, output_path)
 
     spark = stream.sparkSession
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE_PROVIDER)
