@@ -48,9 +48,13 @@ def with_partition_date(df: DataFrame) -> DataFrame:
     return df.withColumn(PARTITION_COLUMN, utc_date("actual_timestamp"))
 
 
-def write_partitioned(movements: DataFrame, table_path: str, mode: str = "overwrite") -> None:
+def write_partitioned(movements: DataFrame, table_path: str, mode: str = "errorifexists") -> None:
     """Store movements as Parquet with one partition folder per UTC day.
 
+    By default the table must not exist yet; pass ``mode="overwrite"`` to
+    replace a whole table on purpose (single days are replaced with
+    ``replace_day_partition``).
+
     Rows are rebalanced by day before writing: each task writes one day
     folder, adaptive execution merges small days into fewer tasks and splits
     a day holding a third of all rows over many tasks, each near the advisory
