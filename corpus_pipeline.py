@@ -56,7 +56,6 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for i, (name, stage) in enumerate(STAGES):
         docs = stage(spark, docs, tables_dir)

@@ -28,8 +28,6 @@ URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "bl
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    # Texts can be long: fewer of them at a time keep the Arrow batches of the tasks small.
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 

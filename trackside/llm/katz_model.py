@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackside.llm.storage import stored
+from trackside.llm.storage import small_batches, stored
 from trackside.llm.text import hashed_words, mix
 
 #: UTF-8 bytes of text in a chunk, about; a longer document is a chunk of its own.
@@ -234,6 +234,7 @@ def score_texts(docs: DataFrame, trains: F.Column, doc_id: str = "doc_id", text:
     with one added to each count) and ``score``. Rows that repeat an id are texts
     of their own. Without training texts every token is unknown.
     """
+    small_batches(docs.sparkSession)
     rows = docs.select(
         F.monotonically_increasing_id().alias("row"),
         F.col(doc_id).cast("long").alias("doc_id"),

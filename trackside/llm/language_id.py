@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackside.llm.storage import small_batches
 from trackside.llm.text import fold_table, utf8_bytes
 
 #: Labelled texts per language that the model is trained and calibrated on, about.
@@ -122,6 +123,7 @@ def train(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE, s
     fewer, drawn by a hash of ``doc_id``. Texts without letters and null
     languages give none. Every fifth text of the sample sets the temperature.
     """
+    small_batches(labelled.sparkSession)
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
     sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackside.llm.storage import stored
+from trackside.llm.storage import small_batches, stored
 from trackside.llm.text import hashed_words, mix, shingles
 
 SHINGLE_WORDS = 5
@@ -201,6 +201,7 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     shorter texts than five words are one run. Rows with a null id are left
     out; rows that repeat an id are kept, with the same class.
     """
+    small_batches(docs.sparkSession)
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).where(
         "doc_id IS NOT NULL"
     )

@@ -23,6 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackside.llm.storage import small_batches
+
 WINDOW = 4096
 #: Lengths are counted in steps of so many tokens.
 STEP = 64
@@ -259,5 +261,6 @@ def pack(
     ``docs`` that repeat an id are documents of their own. ``tokenizer`` is a
     file of the ``tokenizers`` library whose tokens never span white space.
     """
+    small_batches(docs.sparkSession)
     run = partial(_pack_batches, tokenizer_json=Path(tokenizer).read_text(encoding="utf-8"), end_id=end_id)
     return docs.select(F.col(doc_id).cast("long"), F.col(text)).mapInArrow(run, PIECES)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from trackside.session import new_work_dir
 
@@ -16,3 +16,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, f"llm-{name}")
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Hand Python fewer rows at a time than by default, since texts can be long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
