@@ -24,9 +24,9 @@ from trackside.llm.storage import small_batches, stored
 from trackside.llm.text import hashed_words, mix
 
 #: UTF-8 bytes of text in a chunk, about; a longer document is a chunk of its own.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 #: Keys in a range of the count tables, about.
-RANGE_KEYS = 1_500_000
+RANGE_KEYS = 1_000_000
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 WORDS, PAIRS = 0, 1
