@@ -31,13 +31,13 @@ STEP = 64
 #: Longest combination that fills a window.
 DEPTH = 3
 #: Documents are packed together once they have so many tokens.
-BLOCK_TOKENS = 1 << 22
+BLOCK_TOKENS = 1 << 21
 #: A free place of fewer tokens is padded rather than filled with a piece of a document.
 LEAST_PIECE = 16
 #: Documents tokenised at a time.
 SLICE_ROWS = 1000
 #: Distinct words whose tokens a task remembers.
-KNOWN_WORDS = 1 << 20
+KNOWN_WORDS = 1 << 19
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, `offset` long"
 )
