@@ -159,9 +159,21 @@ def discounts(often: list[int]) -> np.ndarray:
     return np.concatenate([[0.0], factor, [1.0]])
 
 
+def _filled(columns: dict, like: dict[str, pa.Array]) -> pa.Table:
+    """A table of all columns of ``like``, null where ``columns`` has none."""
+    size = len(columns["kind"])
+    return pa.table(
+        {
+            name: pa.array(columns[name]).cast(column.type) if name in columns else pa.nulls(size, column.type)
+            for name, column in like.items()
+        }
+    )
+
+
 def _score(left: pa.Table, right: pa.Table, often: dict[int, list[int]]) -> pa.Table:
     """Documents' sums so far, and by word what was seen after it and how often a document falls back on it."""
-    empty = {f.split()[0]: pa.array([], {"int": pa.int32(), "long": pa.int64(), "double": pa.float64()}[f.split()[1]]) for f in _SCORES.split(", ")}
+    types = {"int": pa.int32(), "long": pa.int64(), "double": pa.float64()}
+    empty = {name: pa.array([], types[kind]) for name, kind in map(str.split, _SCORES.split(", "))}
     if not len(left):
         return pa.table(empty)
     table, document, token, before = _tokens(left["texts"][0].as_py())
@@ -197,7 +209,7 @@ def _score(left: pa.Table, right: pa.Table, often: dict[int, list[int]]) -> pa.T
     add = partial(np.bincount, document, minlength=n)
     rows = table["row"].to_numpy()
     documents = {
-        "kind": np.zeros(n, np.int32), "row": rows, "doc_id": table["doc_id"], "n_tokens": add(), "n_known": add(count > 0).astype(np.int64),
+        "kind": np.zeros(n, np.int32), "row": rows, "doc_id": table["doc_id"].combine_chunks(), "n_tokens": add(), "n_known": add(count > 0).astype(np.int64),
         "base_score": add(base), "score": add(score),
     }
 
@@ -218,10 +230,7 @@ def _score(left: pa.Table, right: pa.Table, often: dict[int, list[int]]) -> pa.T
         "kind": np.full(len(starts), 2, np.int32), "row": rows[document[back[starts]]], "word": before[back[starts]].view(np.int64),
         "times": np.diff(np.append(starts, len(back))),
     }
-    tables = [
-        pa.table({name: pa.array(part[name]) if name in part and not isinstance(part[name], pa.ChunkedArray) else part.get(name, pa.nulls(len(part["kind"]), column.type)) for name, column in empty.items()})
-        for part in (documents, histories, fallbacks)
-    ]
+    tables = [_filled(part, empty) for part in (documents, histories, fallbacks)]
     return pa.concat_tables(tables).combine_chunks()
 
 
