@@ -118,7 +118,7 @@ def test_weighted_training_equals_row_training(spark, data_dir, scratch):
     joined = models.join_companies_keep(
         read_movements(spark, tables), read_companies(spark, tables), ["loc_stanox", "event_type"]
     )
-    features = risk.risk_features(joined)
+    features = risk.risk_features(joined).where("label IS NOT NULL")
     # Saved and reloaded, as the library scores, so no training summary travels with the model.
     risk._pipeline(0.01, 100).fit(features.withColumn("weight", F.lit(1.0))).save(f"{scratch}/rows")
     risk._pipeline(0.01, 100).fit(risk.weighted_training_rows(features)).save(f"{scratch}/weighted")

@@ -108,8 +108,8 @@ def test_correction_summary_matches_originals(spark):
         # A correction with no original report.
         movement(train_id="C2", loc_stanox="00002", planned_timestamp=planned,
                  actual_timestamp=ts("2023-05-01 07:58:00"), correction_ind=True),
-        # No planned time: not part of any report key.
+        # No planned time: it can't be matched, but counts.
         movement(train_id="C3", loc_stanox="00003", actual_timestamp=ts("2023-05-01 09:00:00"), correction_ind=True),
     ]
     got = [tuple(r) for r in quality.correction_summary(movements_df(spark, rows)).collect()]
-    assert got == [(dt.date(2023, 5, 1), 2, 1, 120.0, 120.0)]
+    assert got == [(dt.date(2023, 5, 1), 3, 1, 120.0, 120.0)]

@@ -39,10 +39,15 @@ def utc_hour(ts: Column | str) -> Column:
     return F.floor(_micros_of_day(ts) / F.lit(MICROS_PER_HOUR)).cast("int")
 
 
+def hour_text(hour: Column | str) -> Column:
+    """An hour 0-23 as 'HH:00:00'."""
+    hour = _col(hour)
+    return F.when(hour.isNotNull(), F.format_string("%02d:00:00", hour))
+
+
 def utc_hour_bucket(ts: Column | str) -> Column:
     """UTC clock hour as text 'HH:00:00'; text order equals time order."""
-    hour = utc_hour(ts)
-    return F.when(hour.isNotNull(), F.format_string("%02d:00:00", hour))
+    return hour_text(utc_hour(ts))
 
 
 def utc_time_of_day(ts: Column | str) -> Column:

@@ -135,6 +135,10 @@ def unnest_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.unnest_status_lists(_fact(spark, tables_dir))
 
 
+def status_run_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.status_run_lengths(_fact(spark, tables_dir))
+
+
 def rank_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.rank_hours(_fact(spark, tables_dir))
 
@@ -181,24 +185,29 @@ def partition_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Quality ----------------------------------------------------------------
 
 
+def _as_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    return models.stage_available(tables.read_movements_as_stored(spark, tables_dir))
+
+
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.check_not_null(_staged(spark, tables_dir))
+    return quality.check_not_null(_as_stored(spark, tables_dir))
 
 
 def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.check_accepted_values(_staged(spark, tables_dir))
+    return quality.check_accepted_values(_as_stored(spark, tables_dir))
 
 
 def check_column_exists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.check_column_exists(_staged(spark, tables_dir))
+    return quality.check_column_exists(_as_stored(spark, tables_dir))
 
 
 def check_column_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.check_column_type(_staged(spark, tables_dir))
+    return quality.check_column_type(_as_stored(spark, tables_dir))
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.quality_report(_staged(spark, tables_dir))
+    return quality.quality_report(_as_stored(spark, tables_dir))
 
 
 def source_freshness(
@@ -227,6 +236,10 @@ def correction_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.correction_summary(read_movements(spark, tables_dir))
 
 
+def apply_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.apply_corrections(read_movements(spark, tables_dir))
+
+
 # Dashboard and trend reports --------------------------------------------
 
 
@@ -392,16 +405,16 @@ def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild and count the nine models, then run the 24 column checks on the staged one."""
-    counts, report = refresh.refresh_models(
-        spark,
-        f"{tables_dir.rstrip('/')}/movements.parquet",
-        f"{tables_dir.rstrip('/')}/operating_companies.parquet",
-        new_work_dir(spark, "catalog"),
-    )
-    failing = report.where(F.col("status") != "pass").collect()
-    for row in failing:
-        refresh.log.warning("check %s on %s failed: %s", row["check_name"], row["column_name"], row["failures"])
+    """Publish and count the nine models, then run the 24 column checks on the same movements.
+
+    The checks' report is stored beside the catalog, in the folder that the log names.
+    """
+    work = new_work_dir(spark, "catalog")
+    configure(spark)
+    counts, report = refresh.refresh_models(spark, tables_dir, work)
+    report.write.parquet(f"{work}/column-checks")
+    failing = spark.read.parquet(f"{work}/column-checks").where(F.col("status") != "pass").count()
+    refresh.log.warning("%d of 24 column checks failed; see %s/column-checks", failing, work)
     return counts
 
 
@@ -412,9 +425,9 @@ def late_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on the first 80% of history, score every movement with a late probability."""
     from trackside.plans import risk
 
-    joined = models.join_companies_keep(
-        read_movements(spark, tables_dir), read_companies(spark, tables_dir), ["loc_stanox", "event_type"]
-    )
+    # An id that is listed twice counts with the first of its names, so each movement is scored once.
+    companies = read_companies(spark, tables_dir).groupBy("toc_id").agg(F.min("company_name").alias("company_name"))
+    joined = models.join_companies_keep(read_movements(spark, tables_dir), companies, ["loc_stanox", "event_type"])
     features = risk.risk_features(joined)
     model = risk.fit_risk_model(features, new_work_dir(spark, "late-risk-model"))
     return model.score(features)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackside.functions.timeparts import utc_date, utc_hour_bucket
+from trackside.functions.timeparts import hour_text, utc_date, utc_hour
 
 TS = "actual_timestamp_utc"
 STATUS = "variation_status"
@@ -28,40 +28,49 @@ def count_by_date_hour(fact: DataFrame, ts_col: str = TS, status_col: str = STAT
     return (
         fact.select(
             utc_date(ts_col).alias("actual_date"),
-            utc_hour_bucket(ts_col).alias("actual_hour"),
+            utc_hour(ts_col).alias("_hour"),
             F.col(status_col).alias("variation_status"),
         )
-        .groupBy("actual_date", "actual_hour", "variation_status")
+        .groupBy("actual_date", "_hour", "variation_status")
         .agg(F.count(F.lit(1)).alias("record_count"))
+        .select("actual_date", hour_text("_hour").alias("actual_hour"), "variation_status", "record_count")
     )
 
 
-def collect_statuses(
-    fact: DataFrame,
-    keys: tuple[str, ...] = ("train_guid", "company_name"),
-    status_col: str = STATUS,
-    out_col: str = "variation_statuses",
+def status_runs(
+    fact: DataFrame, keys: tuple[str, ...] = ("train_guid", "company_name"), status_col: str = STATUS
 ) -> DataFrame:
-    """Per group, its non-NULL statuses sorted by code point, repeats kept.
+    """Per group, ``_runs``: each non-NULL status ``s`` with its number ``n``, sorted by code point.
 
     Counts per (group, status) come first, so the shuffle carries one row per
-    distinct status of a group instead of one per movement; the list is only
-    expanded from those counts at the end. Groups of only NULL statuses get an
-    empty list.
+    distinct status of a group instead of one per movement.
     """
     per_status = fact.groupBy(*keys, status_col).agg(F.count(F.lit(1)).alias("_n"))
     entry = F.when(
         F.col(status_col).isNotNull(),
         F.struct(F.col(status_col).alias("s"), F.col("_n").cast("int").alias("n")),
     )
-    return (
-        per_status.groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(entry)).alias("_runs"))
-        .select(
-            *keys,
-            F.flatten(F.transform("_runs", lambda r: F.array_repeat(r["s"], r["n"]))).alias(out_col),
-        )
-    )
+    return per_status.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("_runs"))
+
+
+def expand_runs(runs: DataFrame, out_col: str = "variation_statuses") -> DataFrame:
+    """The runs as one list per group, in which each status is repeated."""
+    statuses = F.flatten(F.transform("_runs", lambda r: F.array_repeat(r["s"], r["n"])))
+    return runs.withColumn(out_col, statuses).drop("_runs")
+
+
+def collect_statuses(
+    fact: DataFrame,
+    keys: tuple[str, ...] = ("train_guid", "company_name"),
+    status_col: str = STATUS,
+    out_col: str = "variation_statuses",
+) -> DataFrame:
+    """Per group, its non-NULL statuses sorted by code point, repeats kept.
+
+    Groups of only NULL statuses get an empty list. A list is as long as its
+    group has records; ``reports.status_run_lengths`` tells the same in little.
+    """
+    return expand_runs(status_runs(fact, keys, status_col), out_col)
 
 
 def count_matching_by_group(

@@ -58,7 +58,3 @@ def filter_recent_days(
     start = dt.datetime(cutoff.year, cutoff.month, cutoff.day, tzinfo=dt.timezone.utc)
     # Same rows as utc_date(ts) >= cutoff, written as a pushable range.
     return df.where(F.col(ts_col) >= F.lit(start))
-
-
-def with_utc_date(df: DataFrame, ts_col: str = TS, name: str = "actual_date") -> DataFrame:
-    return df.withColumn(name, utc_date(ts_col))

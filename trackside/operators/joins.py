@@ -1,47 +1,10 @@
-"""Joins against small lookups, broadcast only behind a size check."""
+"""Joins against lookups."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-# A lookup up to this many rows is shipped to every task; anything larger
-# goes through a shuffle join, where adaptive execution splits skewed keys.
-DEFAULT_BROADCAST_ROW_LIMIT = 1_000_000
 
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Reads at most ``max_rows + 1`` rows, so the check stays cheap however large
-    the input turns out to be.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup_join(
-    left: DataFrame,
-    lookup: DataFrame,
-    on: Column,
-    how: str = "left",
-    broadcast_row_limit: int = DEFAULT_BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join ``left`` to a lookup table, broadcasting the lookup when it is small.
-
-    The broadcast avoids shuffling the large side at all; a hot key on the
-    large side then costs nothing extra. Past the limit, Spark's sort-merge
-    join with adaptive skew splitting takes over.
-    """
-    if broadcast_row_limit > 0 and has_at_most(lookup, broadcast_row_limit):
-        lookup = F.broadcast(lookup)
-    return left.join(lookup, on, how)
-
-
-def rows_without_match(
-    left: DataFrame,
-    lookup: DataFrame,
-    on: Column,
-    broadcast_row_limit: int = DEFAULT_BROADCAST_ROW_LIMIT,
-) -> DataFrame:
+def rows_without_match(left: DataFrame, lookup: DataFrame, on: Column) -> DataFrame:
     """Left rows with no equal key in the lookup; NULL keys never match."""
-    return lookup_join(left, lookup, on, "left_anti", broadcast_row_limit)
+    return left.join(lookup, on, "left_anti")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trackside.functions.digest import row_digest
 from trackside.functions.timeparts import as_date, in_utc_day, in_utc_days, utc_date
 from trackside.plans.sqltext import SOURCE_TIMESTAMPS, naive_utc
 from trackside.schemas import MOVEMENT_NAMES, MOVEMENTS_SCHEMA
@@ -108,10 +109,13 @@ def skip_empty_days(spark: SparkSession, source: DataFrame, first: dt.date | str
 # that load in parallel and small days land as one file.
 LANDING_ROWS_PER_FILE = 1_000_000
 
+# Days that a backfill loads in one write; what is loaded survives a stop.
+DAYS_PER_LOAD = 16
+
 
 def _sized(rows: DataFrame, row_count: int, rows_per_file: int) -> DataFrame:
-    files = max(1, math.ceil(row_count / rows_per_file))
-    return rows.coalesce(1) if files == 1 else rows.repartition(files)
+    # A shuffle of the day's rows, unlike coalesce, leaves the scan of the source as parallel as it was.
+    return rows.repartition(max(1, math.ceil(row_count / rows_per_file)))
 
 
 def export_day_direct(
@@ -153,6 +157,7 @@ def _land_days(
             conform(source)
             .where(in_utc_days("actual_timestamp", days[0], days[-1]))
             .withColumn("_day", utc_date("actual_timestamp"))
+            .hint("rebalance", "_day")
             .write.partitionBy("_day")
             .parquet(stage)
         )
@@ -194,6 +199,30 @@ def load_landed_days(spark: SparkSession, landing_root: str, table_path: str, da
     replace_partitions(dated, table_path)
 
 
+def load_in_groups(
+    spark: SparkSession, landing_root: str, table_path: str, days: list[dt.date], days_per_load: int = DAYS_PER_LOAD
+) -> None:
+    """Load landed days group by group, and each day of a group that fails by itself.
+
+    A day that can't be loaded keeps its earlier partition and doesn't hold up
+    the others; once they are loaded, an error names all such days.
+    """
+    failed: dict[dt.date, Exception] = {}
+    groups = [days[i : i + days_per_load] for i in range(0, len(days), days_per_load)]
+    while groups:
+        group = groups.pop(0)
+        try:
+            load_landed_days(spark, landing_root, table_path, group)
+        except Exception as error:
+            if len(group) > 1:
+                groups = [[day] for day in group] + groups
+            else:
+                failed[group[0]] = error
+    if failed:
+        names = ", ".join(day.isoformat() for day in sorted(failed))
+        raise RuntimeError(f"days not loaded: {names}") from failed[min(failed)]
+
+
 def backfill_days(
     spark: SparkSession,
     source: DataFrame,
@@ -209,10 +238,11 @@ def backfill_days(
     1. Count source rows per day (one aggregate over the range).
     2. Land each non-empty day, replacing its folder (days run concurrently,
        from one staged extract of the range when there are several).
-    3. Read the landed files back and replace the partitions of those days in
-       one dynamic-overwrite write. The same pass checks every header (Spark's
-       header check), every value and every row's day; any failure fails the
-       job before its commit, so the table stays as it was.
+    3. Read the landed files back and replace the partitions of those days,
+       a bounded group of days in each dynamic-overwrite write. The same pass
+       checks every header (Spark's header check), every value and every row's
+       day. A day that fails stays as it was, the others are loaded, and the
+       job then ends with an error that names the failed days.
     4. Audit the stored partitions.
 
     Empty days are skipped: nothing is landed or loaded and their earlier
@@ -224,7 +254,7 @@ def backfill_days(
     loaded_days = sorted(d for d, n in counts.items() if n > 0)
     if loaded_days:
         _land_days(spark, source, landing_root, counts, parallelism, rows_per_file)
-        load_landed_days(spark, landing_root, table_path, loaded_days)
+        load_in_groups(spark, landing_root, table_path, loaded_days)
     audited = {r["day"]: int(r["num_rows"]) for r in audit_days(spark, table_path, first, last).collect()} if loaded_days else {}
     rows = []
     day = first
@@ -267,7 +297,37 @@ def load_landing_day(spark: SparkSession, landing_root: str, table_path: str, da
     return spark.createDataFrame([result], LOAD_SCHEMA)
 
 
+def days_to_reload(source: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per UTC day, how source and stored rows differ and whether the day must be ingested again.
+
+    Rows that agree in all 29 columns pair one to one. Each side is counted by
+    day and digest before the comparison, so only short keys are shuffled.
+    ``reload`` holds for a day with source rows that has missing or surplus ones.
+    """
+
+    def counted(rows: DataFrame, mine: str, other: str) -> DataFrame:
+        return rows.where(F.col("actual_timestamp").isNotNull()).select(
+            utc_date("actual_timestamp").alias("day"), row_digest(empty_is_null=True).alias("row"), F.lit(1).alias(mine), F.lit(0).alias(other)
+        )
+
+    both = counted(conform(source), "source", "stored").unionByName(counted(conform(stored), "stored", "source"))
+    surplus = F.col("stored") - F.col("source")
+    days = (
+        both.groupBy("day", "row")
+        .agg(F.sum("source").alias("source"), F.sum("stored").alias("stored"))
+        .groupBy("day")
+        .agg(
+            F.sum("source").alias("source_rows"),
+            F.sum("stored").alias("stored_rows"),
+            F.sum(F.greatest(-surplus, F.lit(0))).alias("missing_rows"),
+            F.sum(F.greatest(surplus, F.lit(0))).alias("surplus_rows"),
+        )
+    )
+    return days.withColumn("reload", (F.col("source_rows") > 0) & (F.col("missing_rows") + F.col("surplus_rows") > 0))
+
+
 __all__ = [
+    "days_to_reload",
     "backfill_days",
     "export_day_direct",
     "extract_day",

@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackside.operators.joins import DEFAULT_BROADCAST_ROW_LIMIT, lookup_join
 from trackside.plans.sqltext import naive_utc
-from trackside.schemas import FACT_NAMES, JOINED_NAMES, MOVEMENT_NAMES, STAGED_RENAMES
+from trackside.schemas import FACT_NAMES, JOINED_NAMES, MOVEMENT_NAMES, MOVEMENTS_SCHEMA, STAGED_RENAMES
 
 
 def stage_movements(movements: DataFrame) -> DataFrame:
@@ -20,16 +19,27 @@ def stage_movements(movements: DataFrame) -> DataFrame:
     return movements.select(*[F.col(n).alias(STAGED_RENAMES.get(n, n)) for n in MOVEMENT_NAMES])
 
 
+def with_all_columns(movements: DataFrame) -> DataFrame:
+    """The 29 columns in table order, NULL where the table lacks one."""
+    return movements.select(
+        *[
+            F.col(f.name) if f.name in movements.columns else F.lit(None).cast(f.dataType).alias(f.name)
+            for f in MOVEMENTS_SCHEMA.fields
+        ]
+    )
+
+
+def stage_available(movements: DataFrame) -> DataFrame:
+    """The columns that a table has, staged names for the seven renamed ones; for checks of the table itself."""
+    return movements.withColumnsRenamed(STAGED_RENAMES)
+
+
 def stage_companies(companies: DataFrame) -> DataFrame:
     """The company lookup's two columns; repeated ids are kept (no de-duplication)."""
     return companies.select("toc_id", "company_name")
 
 
-def join_companies(
-    staged_movements: DataFrame,
-    staged_companies: DataFrame,
-    broadcast_row_limit: int = DEFAULT_BROADCAST_ROW_LIMIT,
-) -> DataFrame:
+def join_companies(staged_movements: DataFrame, staged_companies: DataFrame) -> DataFrame:
     """Left join on the operator id, narrowed to seven columns.
 
     Ids compare exactly (case, spaces, leading zeros). An id listed twice in
@@ -39,7 +49,7 @@ def join_companies(
         "event_type", "actual_timestamp_utc", "event_source", "train_guid", "variation_status", "toc_guid"
     )
     c = staged_companies.select(F.col("toc_id").alias("_lookup_id"), "company_name")
-    joined = lookup_join(m, c, F.col("toc_guid") == F.col("_lookup_id"), "left", broadcast_row_limit)
+    joined = m.join(c, F.col("toc_guid") == F.col("_lookup_id"), "left")
     return joined.select(*JOINED_NAMES)
 
 
@@ -48,30 +58,19 @@ def fact_movements(joined: DataFrame) -> DataFrame:
     return joined.select(*FACT_NAMES)
 
 
-def build_fact(
-    movements: DataFrame,
-    companies: DataFrame,
-    broadcast_row_limit: int = DEFAULT_BROADCAST_ROW_LIMIT,
-) -> DataFrame:
+def build_fact(movements: DataFrame, companies: DataFrame) -> DataFrame:
     """Source movements and lookup to the fact in one plan."""
-    return fact_movements(
-        join_companies(stage_movements(movements), stage_companies(companies), broadcast_row_limit)
-    )
+    return fact_movements(join_companies(stage_movements(movements), stage_companies(companies)))
 
 
-def join_companies_keep(
-    movements: DataFrame,
-    companies: DataFrame,
-    extra: list[str],
-    broadcast_row_limit: int = DEFAULT_BROADCAST_ROW_LIMIT,
-) -> DataFrame:
+def join_companies_keep(movements: DataFrame, companies: DataFrame, extra: list[str]) -> DataFrame:
     """Source movements joined to the lookup as the fact does, keeping extra source columns.
 
     Used by reports that need columns the fact drops (minutes late, location).
     """
     m = movements.select("variation_status", "toc_id", "train_id", "actual_timestamp", *extra)
     c = companies.select(F.col("toc_id").alias("_lookup_id"), "company_name")
-    joined = lookup_join(m, c, F.col("toc_id") == F.col("_lookup_id"), "left", broadcast_row_limit)
+    joined = m.join(c, F.col("toc_id") == F.col("_lookup_id"), "left")
     return joined.drop("_lookup_id")
 
 

@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trackside.operators.joins import DEFAULT_BROADCAST_ROW_LIMIT, rows_without_match
-from trackside.plans.sqltext import naive_utc
+from trackside.functions.digest import row_digest
+from trackside.functions.timeparts import utc_date
+from trackside.operators.joins import rows_without_match
+from trackside.plans.sqltext import SOURCE_TIMESTAMPS, naive_utc
 from trackside.schemas import ACCEPTED_VALUES, CHECKED_COLUMNS, LATE, MOVEMENT_NAMES
 
 REPORT_SCHEMA = T.StructType(
@@ -52,7 +54,7 @@ def _failure_count(staged: DataFrame, column: str, check: str) -> Column:
     c = F.col(column)
     if check == NOT_NULL:
         return F.count_if(c.isNull())
-    return F.count_if(c.isNotNull() & ~c.isin(ACCEPTED_VALUES[column]))
+    return F.count_if(c.isNotNull() & ~c.cast("string").isin(ACCEPTED_VALUES[column]))
 
 
 def value_check_counts(staged: DataFrame, checks: tuple[str, ...] = (NOT_NULL, ACCEPTED)) -> DataFrame:
@@ -214,7 +216,6 @@ def check_lookup_unique(companies: DataFrame) -> DataFrame:
 def unmatched_company_ids(
     movements: DataFrame,
     companies: DataFrame,
-    broadcast_row_limit: int = DEFAULT_BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Movement operator ids with no lookup row (NULL included), with row and LATE counts.
 
@@ -226,16 +227,17 @@ def unmatched_company_ids(
         F.count_if(F.col("variation_status") == LATE).alias("late_rows"),
     )
     ids = companies.select(F.col("toc_id").alias("_lookup_id")).distinct()
-    return rows_without_match(per_id, ids, F.col("toc_id") == F.col("_lookup_id"), broadcast_row_limit)
+    return rows_without_match(per_id, ids, F.col("toc_id") == F.col("_lookup_id"))
 
 
 def duplicate_movement_rows(movements: DataFrame) -> DataFrame:
     """Rows repeated exactly in all 29 columns (NULL equals NULL), with their copies."""
+    shown = ["train_id", "actual_timestamp", "loc_stanox", "event_type"]
     return (
-        movements.groupBy(*MOVEMENT_NAMES)
+        movements.groupBy(*shown, row_digest().alias("_row"))
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
-        .select("train_id", "actual_timestamp", "loc_stanox", "event_type", "copies")
+        .select(*shown, "copies")
     )
 
 
@@ -326,77 +328,94 @@ CORRECTION_KEY = ["train_id", "loc_stanox", "event_type", "planned_timestamp"]
 def correction_summary(movements: DataFrame) -> DataFrame:
     """Per UTC day: correction records, how many match an original report, and how far they move it.
 
-    One decomposable aggregate per report key gives the original's time and
-    the corrections' count, time sum and extremes, so the shuffle carries a
-    few numbers per key and a key holding many rows is reduced before it.
-    Rows with a NULL key part, time or flag are left out. A key's corrections
-    count on the UTC day of its first correction; the shift is measured from
-    the key's earliest original report.
+    Every correction counts on the day of its own time, or on a NULL day. It
+    matches if an original report has the same key, all parts filled; the shift
+    is measured from the earliest such report. Only the few corrections and the
+    originals with their keys are joined.
     """
     micros = F.unix_micros("actual_timestamp")
-    corr = F.col("correction_ind")
-    complete = F.col("actual_timestamp").isNotNull() & corr.isNotNull()
-    for c in CORRECTION_KEY:
-        complete = complete & F.col(c).isNotNull()
-    keyed = movements.where(complete)
-    per_key = (
-        keyed.groupBy(*CORRECTION_KEY)
+    corrections = (
+        movements.where("correction_ind")
+        .groupBy(utc_date("actual_timestamp").alias("actual_date"), *CORRECTION_KEY)
         .agg(
-            F.min(F.when(~corr, micros)).alias("original"),
-            F.count_if(corr).alias("n"),
-            F.sum(F.when(corr, micros)).alias("corr_sum"),
-            F.min(F.when(corr, micros)).alias("corr_min"),
-            F.max(F.when(corr, micros)).alias("corr_max"),
+            F.count("*").alias("n"),
+            F.count(micros).alias("timed"),
+            F.sum(micros).alias("sum"),
+            F.min(micros).alias("first"),
+            F.max(micros).alias("last"),
         )
-        .where(F.col("n") > 0)
     )
-    matched = F.col("original").isNotNull()
-    shift_sum = F.when(matched, F.col("corr_sum") - F.col("n") * F.col("original"))
-    widest = F.when(
-        matched,
-        F.greatest(F.abs(F.col("corr_min") - F.col("original")), F.abs(F.col("corr_max") - F.col("original"))),
-    )
-    day = F.date_from_unix_date(
-        ((F.col("corr_min") - F.pmod("corr_min", F.lit(86_400_000_000))) / F.lit(86_400_000_000)).cast("int")
+    originals = (
+        movements.where("NOT correction_ind AND actual_timestamp IS NOT NULL")
+        .join(corrections.select(*CORRECTION_KEY).distinct(), CORRECTION_KEY, "left_semi")
+        .groupBy(*CORRECTION_KEY)
+        .agg(F.min(micros).alias("original"))
     )
+    matched = F.col("original").isNotNull()
+    shifted = F.when(matched, F.col("timed"))
+    widest = F.greatest(F.abs(F.col("first") - F.col("original")), F.abs(F.col("last") - F.col("original")))
     return (
-        per_key.select(
-            day.alias("actual_date"),
-            "n",
-            F.when(matched, F.col("n")).alias("m"),
-            shift_sum.alias("s"),
-            widest.alias("w"),
-        )
+        corrections.join(originals, CORRECTION_KEY, "left")
         .groupBy("actual_date")
         .agg(
             F.sum("n").cast("bigint").alias("corrections"),
-            F.coalesce(F.sum("m"), F.lit(0)).cast("bigint").alias("matched"),
-            (F.sum("s") / F.sum("m") / F.lit(1e6)).alias("avg_shift_seconds"),
-            (F.max("w") / F.lit(1e6)).alias("max_abs_shift_seconds"),
+            F.coalesce(F.sum(F.when(matched, F.col("n"))), F.lit(0)).cast("bigint").alias("matched"),
+            (
+                F.sum(F.col("sum") - F.col("timed") * F.col("original"))
+                / F.when(F.sum(shifted) > 0, F.sum(shifted))
+                / F.lit(1e6)
+            ).alias("avg_shift_seconds"),
+            (F.max(widest) / F.lit(1e6)).alias("max_abs_shift_seconds"),
         )
     )
 
 
 CORRECTION_SUMMARY_SQL = """
-WITH k AS (
-  SELECT train_id, loc_stanox, event_type, planned_timestamp,
-         min(CASE WHEN NOT correction_ind THEN epoch_us(actual_timestamp) END) AS original,
-         count(CASE WHEN correction_ind THEN 1 END) AS n,
-         sum(CASE WHEN correction_ind THEN epoch_us(actual_timestamp) END) AS corr_sum,
-         min(CASE WHEN correction_ind THEN epoch_us(actual_timestamp) END) AS corr_min,
-         max(CASE WHEN correction_ind THEN epoch_us(actual_timestamp) END) AS corr_max
-  FROM movements
-  WHERE actual_timestamp IS NOT NULL AND correction_ind IS NOT NULL AND train_id IS NOT NULL
-    AND loc_stanox IS NOT NULL AND event_type IS NOT NULL AND planned_timestamp IS NOT NULL
-  GROUP BY ALL HAVING count(CASE WHEN correction_ind THEN 1 END) > 0
+WITH c AS (
+  SELECT CAST(timezone('UTC', actual_timestamp) AS DATE) AS actual_date,
+         train_id, loc_stanox, event_type, planned_timestamp, epoch_us(actual_timestamp) AS moved
+  FROM movements WHERE correction_ind
+), o AS (
+  SELECT train_id, loc_stanox, event_type, planned_timestamp, min(epoch_us(actual_timestamp)) AS original
+  FROM movements WHERE NOT correction_ind AND actual_timestamp IS NOT NULL GROUP BY ALL
 )
-SELECT CAST(DATE '1970-01-01' + CAST(floor(corr_min / 86400000000) AS INTEGER) AS DATE) AS actual_date,
-       CAST(sum(n) AS BIGINT) AS corrections,
-       CAST(coalesce(sum(CASE WHEN original IS NOT NULL THEN n END), 0) AS BIGINT) AS matched,
-       sum(CASE WHEN original IS NOT NULL THEN corr_sum - n * original END)
-         / sum(CASE WHEN original IS NOT NULL THEN n END) / 1e6 AS avg_shift_seconds,
-       max(CASE WHEN original IS NOT NULL
-                THEN greatest(abs(corr_min - original), abs(corr_max - original)) END) / 1e6
-         AS max_abs_shift_seconds
-FROM k GROUP BY 1
+SELECT actual_date, count(*) AS corrections, count(original) AS matched,
+       sum(moved - original) / count(moved - original) / 1e6 AS avg_shift_seconds,
+       max(abs(moved - original)) / 1e6 AS max_abs_shift_seconds
+FROM c LEFT JOIN o USING (train_id, loc_stanox, event_type, planned_timestamp) GROUP BY 1
 """
+
+
+def apply_corrections(movements: DataFrame) -> DataFrame:
+    """Movements with each corrected report replaced by its latest correction, and repeated rows once.
+
+    A report is known by ``CORRECTION_KEY``; a row with a NULL part stays as it
+    is. Corrections that tie for the latest time all stay, a NULL time is the
+    earliest. The latest time of each corrected report comes from a partial
+    aggregate over the corrections alone.
+    """
+    latest = (
+        movements.where("correction_ind")
+        .dropna(subset=CORRECTION_KEY)
+        .groupBy(*CORRECTION_KEY)
+        .agg(F.max("actual_timestamp").alias("_latest"), F.lit(True).alias("_corrected"))
+    )
+    current = F.col("correction_ind") & F.col("actual_timestamp").eqNullSafe(F.col("_latest"))
+    return (
+        movements.distinct()
+        .join(latest, CORRECTION_KEY, "left")
+        .where(F.col("_corrected").isNull() | F.coalesce(current, F.lit(False)))
+        .select(*MOVEMENT_NAMES)
+    )
+
+
+APPLY_CORRECTIONS_SQL = naive_utc("""
+WITH d AS (SELECT DISTINCT * FROM movements), latest AS (
+  SELECT train_id, loc_stanox, event_type, planned_timestamp, max(actual_timestamp) AS at
+  FROM d WHERE correction_ind GROUP BY ALL
+)
+SELECT d.* FROM d LEFT JOIN latest l
+  ON d.train_id = l.train_id AND d.loc_stanox = l.loc_stanox AND d.event_type = l.event_type
+ AND d.planned_timestamp = l.planned_timestamp
+WHERE l.train_id IS NULL OR (d.correction_ind AND d.actual_timestamp IS NOT DISTINCT FROM l.at)
+""", SOURCE_TIMESTAMPS)

@@ -3,40 +3,51 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackside.plans import models, reports
 from trackside.plans.quality import quality_report
-from trackside.sources.catalog import publish_views, view_definitions
+from trackside.sources.catalog import publish_views
+from trackside.sources.tables import read_companies, read_movements_as_stored
 
 log = logging.getLogger(__name__)
 
 
-def model_row_counts(spark: SparkSession) -> DataFrame:
-    """Rows of each published model, as (model, row_count), in one Spark job."""
-    counts = None
-    for ns, name, _ in view_definitions("unused"):
-        one = spark.table(f"{ns}.{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("model"), F.col("row_count").cast("bigint")
-        )
-        counts = one if counts is None else counts.unionByName(one)
-    return counts
-
-
-def refresh_models(
-    spark: SparkSession,
-    movements_path: str,
-    companies_path: str,
-    catalog_dir: str,
-    companies_format: str = "parquet",
-) -> tuple[DataFrame, DataFrame]:
-    """Rebuild the nine models over the current table and lookup, then check them.
-
-    Returns the per-model row counts and the 24-row quality report of the
-    staged movements.
+def model_row_counts(movements: DataFrame, companies: DataFrame) -> DataFrame:
+    """Rows of each of the nine models over the given tables, in one Spark job."""
+    staged, lookup = models.stage_movements(movements), models.stage_companies(companies)
+    joined = models.join_companies(staged, lookup)
+    fact = models.fact_movements(joined)
+    built = {
+        "stg_movements": staged,
+        "stg_operating_companies": lookup,
+        "join_companies": joined,
+        "fct_movements": fact,
+        "most_late_company": reports.most_late_company(fact),
+        "most_on_time_company": reports.most_on_time_company(fact),
+        "most_off_route_train": reports.most_off_route_train(fact),
+        "peak_late_hour_per_day": reports.peak_late_hour_per_day(fact),
+        "never_late_or_off_route": reports.never_late_or_off_route(fact),
+    }
+    counts = [
+        model.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("model"), "row_count")
+        for name, model in built.items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def refresh_models(spark: SparkSession, tables_dir: str, catalog_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Publish the nine models, and return their row counts and the 24 column checks.
+
+    Both come from one listing of the movements' files, so a load in between
+    can't mix two states of the table. A column that the table lacks is NULL in
+    the counts and fails its checks.
     """
-    publish_views(spark, movements_path, companies_path, catalog_dir, companies_format)
-    counts = model_row_counts(spark)
-    report = quality_report(spark.table("staging.stg_movements"))
-    return counts, report
+    folder = tables_dir.rstrip("/")
+    movements = read_movements_as_stored(spark, folder)
+    publish_views(spark, f"{folder}/movements.parquet", f"{folder}/operating_companies.parquet", catalog_dir)
+    counts = model_row_counts(models.with_all_columns(movements), read_companies(spark, folder))
+    return counts, quality_report(models.stage_available(movements))

@@ -94,12 +94,27 @@ def status_lists(fact: DataFrame) -> DataFrame:
 
 def clean_status_lists(fact: DataFrame) -> DataFrame:
     """Status lists holding no LATE or OFF ROUTE element (empty lists kept)."""
-    return arrays.not_exists_in_array(status_lists(fact), "variation_statuses", DISQUALIFYING_STATUSES)
+    runs = aggregates.status_runs(fact)
+    return aggregates.expand_runs(runs.where(~F.exists("_runs", lambda r: r["s"].isin(DISQUALIFYING_STATUSES))))
 
 
 def unnest_status_lists(fact: DataFrame) -> DataFrame:
-    """Status lists back to one row per status: (train_guid, company_name, status)."""
-    return arrays.unnest(status_lists(fact), "variation_statuses", ["train_guid", "company_name"], "status")
+    """What the status lists hold, one row per status: (train_guid, company_name, status).
+
+    These are the fact's own rows, so no list is built.
+    """
+    return fact.where(F.col("variation_status").isNotNull()).select(
+        "train_guid", "company_name", F.col("variation_status").alias("status")
+    )
+
+
+def status_run_lengths(fact: DataFrame) -> DataFrame:
+    """Per (train, company) pair, each status with its number of records.
+
+    It tells what the status lists tell in a size that doesn't grow with the
+    records of a pair. NULL is a value in all three columns.
+    """
+    return fact.groupBy("train_guid", "company_name", "variation_status").agg(F.count("*").alias("records"))
 
 
 def never_late_or_off_route(fact: DataFrame) -> DataFrame:
@@ -123,11 +138,6 @@ def trains_with_late_or_off_route(fact: DataFrame) -> DataFrame:
     return bad.where(F.col("bad_records") > 0)
 
 
-def recent_fact(fact: DataFrame, as_of: dt.date | str | None = None, days: int = 3) -> DataFrame:
-    """Fact rows from ``as_of`` minus ``days`` onward (the recent variant of the reports)."""
-    return filters.filter_recent_days(fact, as_of, days)
-
-
 # Reference SQL (DuckDB) over the source tables ``movements`` and
 # ``operating_companies``. Ties are broken as in the library.
 FACT_CTE = """
@@ -221,6 +231,10 @@ SELECT train_guid, company_name, variation_status AS status FROM fact
 WHERE variation_status IS NOT NULL
 """
 
+STATUS_RUN_LENGTHS_SQL = FACT_CTE + """
+SELECT train_guid, company_name, variation_status, count(*) AS records FROM fact GROUP BY ALL
+"""
+
 NEVER_LATE_OR_OFF_ROUTE_SQL = """
 SELECT train_guid, company_name FROM (""" + CLEAN_STATUS_LISTS_SQL + """)
 """

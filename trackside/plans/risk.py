@@ -23,7 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackside.functions.timeparts import utc_hour
+from trackside.functions.timeparts import hour_text, utc_hour
 from trackside.schemas import LATE
 
 CATEGORICAL = ["company", "location", "event"]
@@ -31,10 +31,12 @@ UNKNOWN = "<none>"
 
 
 def risk_features(late_joined: DataFrame) -> DataFrame:
-    """Feature rows from movements joined to the lookup (rows with a status and a time)."""
-    return late_joined.where(
-        F.col("variation_status").isNotNull() & F.col("actual_timestamp").isNotNull()
-    ).select(
+    """A feature row for each movement joined to the lookup.
+
+    A movement without a status has no label; one without a time has the hour
+    24, which the model treats as unknown.
+    """
+    return late_joined.select(
         "train_id",
         "actual_timestamp",
         F.col("loc_stanox"),
@@ -43,7 +45,7 @@ def risk_features(late_joined: DataFrame) -> DataFrame:
         F.coalesce("loc_stanox", F.lit(UNKNOWN)).alias("location"),
         F.coalesce("event_type", F.lit(UNKNOWN)).alias("event"),
         F.col("event_type"),
-        utc_hour("actual_timestamp").alias("hour"),
+        F.coalesce(utc_hour("actual_timestamp"), F.lit(24)).alias("hour"),
         (F.col("variation_status") == LATE).cast("double").alias("label"),
     )
 
@@ -79,11 +81,11 @@ class RiskModel:
             "actual_timestamp",
             "loc_stanox",
             "company_name",
-            F.format_string("%02d:00:00", F.col("hour")).alias("actual_hour"),
+            F.when(F.col("hour") < 24, hour_text("hour")).alias("actual_hour"),
             "event_type",
             (F.col("label") == 1.0).alias("is_late"),
             vector_to_array("probability")[1].alias("late_probability"),
-            (F.col("actual_timestamp") >= F.lit(self.cutoff)).alias("held_out"),
+            F.coalesce(F.col("actual_timestamp") >= F.lit(self.cutoff), F.lit(False)).alias("held_out"),
         )
 
 
@@ -132,7 +134,7 @@ def fit_risk_model(
     """
     if cutoff is None:
         cutoff = time_cutoff(features)
-    history = features.where(F.col("actual_timestamp") < F.lit(cutoff))
+    history = features.where((F.col("actual_timestamp") < F.lit(cutoff)) & F.col("label").isNotNull())
     training = weighted_training_rows(history)
     _pipeline(reg_param, max_iter).fit(training).write().overwrite().save(model_path)
     return RiskModel(PipelineModel.load(model_path), cutoff)
@@ -140,7 +142,7 @@ def fit_risk_model(
 
 def held_out_auc(scored: DataFrame) -> float:
     """Area under the ROC curve of the late probability on the held-out rows."""
-    held = scored.where("held_out").select(
+    held = scored.where("held_out AND is_late IS NOT NULL").select(
         F.col("late_probability").alias("rawPrediction"), F.col("is_late").cast("double").alias("label")
     )
     return BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label").evaluate(held)

@@ -137,7 +137,11 @@ def publish_views(
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns} LOCATION {_literal(f'{catalog_dir}/{ns}.db')}")
     options = {"path": companies_path, **(companies_options or {})}
     opts = ", ".join(f"{_literal(k)} {_literal(v)}" for k, v in options.items())
-    spark.sql("DROP TABLE IF EXISTS seed.operating_companies")
+    if spark.catalog.tableExists("seed.operating_companies"):
+        if spark.catalog.getTable("seed.operating_companies").tableType == "MANAGED":
+            raise ValueError("seed.operating_companies holds data of its own; move it before publishing")
+        # An external table: only its entry goes, the files stay.
+        spark.sql("DROP TABLE seed.operating_companies")
     spark.sql(
         "CREATE TABLE seed.operating_companies (toc_id STRING, company_name STRING) "
         f"USING {companies_format} OPTIONS ({opts})"

@@ -31,6 +31,11 @@ def read_movements(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet_table(spark, folder, "movements", MOVEMENTS_SCHEMA).select(*MOVEMENT_NAMES)
 
 
+def read_movements_as_stored(spark: SparkSession, folder: str) -> DataFrame:
+    """The movements table with the columns and types that its files have, for checks of the table itself."""
+    return read_parquet_table(spark, folder, "movements")
+
+
 def read_companies(spark: SparkSession, folder: str) -> DataFrame:
     """The operating-company lookup (toc_id, company_name)."""
     return read_parquet_table(spark, folder, "operating_companies", COMPANIES_SCHEMA).select(
@@ -199,10 +204,6 @@ def load_audit(spark: SparkSession, table_path: str, day: dt.date | str) -> Data
     )
 
 
-def partition_label_of(day: dt.date) -> str:
-    return day.strftime("%Y%m%d")
-
-
 __all__ = [
     "conform",
     "guard_day",
