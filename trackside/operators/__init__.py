@@ -1 +1 @@
-"""Reusable DataFrame operators: filters, lookup joins, aggregates, arrays, ranking."""
+"""Reusable DataFrame operators: filters, lookup joins, aggregates, ranking."""

@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackside.functions.timeparts import as_date, in_utc_day, utc_date
+from trackside.functions.timeparts import as_date, in_utc_day
 
 TS = "actual_timestamp_utc"
 STATUS = "variation_status"

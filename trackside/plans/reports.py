@@ -7,12 +7,10 @@ NULL company, which can win. Ties go to the smallest key (NULLs last).
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackside.operators import aggregates, arrays, filters, ranking
+from trackside.operators import aggregates, filters, ranking
 from trackside.plans.sqltext import naive_utc
 from trackside.schemas import DISQUALIFYING_STATUSES, LATE, OFF_ROUTE, ON_TIME
 
