@@ -161,6 +161,31 @@ def test_export_round_trip_is_lossless(spark, scratch):
     assert '"a,b ""c""' in text
 
 
+def test_line_breaks_inside_fields_stay_as_they_are(spark, scratch):
+    notes = ["a\nb", "a\rb", "a\r\nb", "\n", 'say "x"\r\n', " plain ", "c,d", None]
+    rows = [
+        movement(actual_timestamp=ts(f"2024-01-15 10:0{i}:00"), train_file_address=note, line_ind=[None, "U", "a,b"][i % 3])
+        for i, note in enumerate(notes)
+    ]
+    folder = landing.land_day(movements_df(spark, rows).repartition(2), scratch, "2024-01-15")
+    found = []
+    for name in os.listdir(local(folder)):
+        if name.endswith(".csv"):
+            with open(os.path.join(local(folder), name), newline="") as f:
+                header, *records = csv.reader(f)
+            assert header == MOVEMENT_NAMES
+            found += [dict(zip(header, r, strict=True)) for r in records]
+    found.sort(key=lambda r: r["actual_timestamp"])
+    assert [r["train_file_address"] for r in found] == [n or "" for n in notes]
+    assert [r["line_ind"] for r in found] == [["", "U", "a,b"][i % 3] for i in range(len(notes))]
+    back, check = landing.read_landing_day(spark, scratch, "2024-01-15")
+    assert check.ok
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, movements_df(spark, rows).collect()), key=str)
+    table = f"{scratch}/table"
+    ingest.load_landed_days(spark, scratch, table, [dt.date(2024, 1, 15)])
+    assert {r.train_file_address for r in tables.read_stored(spark, table).collect()} == set(notes)
+
+
 def test_export_direct_skips_empty_day(spark, scratch):
     df = movements_df(spark, [movement(actual_timestamp=ts("2024-01-15 10:00:00"))])
     root = f"{scratch}/landing"
