@@ -120,24 +120,21 @@ def _agreement(a: str, b: str) -> F.Column:
 def candidate_pairs(signatures: DataFrame) -> DataFrame:
     """Distinct pairs ``a`` > ``b`` of documents that share a band and may be similar enough, with ``agreement``.
 
-    Members of a bucket meet its smallest and largest document in an order by hash.
+    Members of a bucket meet those with its smallest and largest id. A bucket is
+    joined in up to 16 parts, so that no task has all members of a large one.
     """
-    in_order = F.xxhash64("doc_id")
     members = signatures.select(
-        F.struct(in_order.alias("o"), "doc_id").alias("member"),
-        F.posexplode("bands").alias("band", "key"),
-        F.pmod(in_order, F.lit(16)).alias("salt"),
+        "doc_id", F.explode("bands").alias("key"), F.pmod(F.xxhash64("doc_id"), F.lit(16)).cast("int").alias("part")
     )
+    # Whole numbers only, the parts as bits of one: this keeps one short row per band and document in the shuffle.
     buckets = (
-        members.groupBy("band", "key")
-        .agg(
-            F.min("member").alias("first"), F.max("member").alias("last"), F.collect_set("salt").alias("salts")
-        )
+        members.groupBy("key")
+        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.expr("bit_or(shiftleft(1, part))").alias("parts"))
         .where("first != last")
-        .select("band", "key", F.explode("salts").alias("salt"), F.array("first.doc_id", "last.doc_id").alias("ends"))
+        .select("key", "first", "last", F.expr("explode(filter(sequence(0, 15), i -> getbit(parts, i) = 1))").alias("part"))
     )
-    met = members.join(buckets, ["band", "key", "salt"]).select(
-        F.col("member.doc_id").alias("x"), F.explode("ends").alias("y")
+    met = members.join(buckets, ["key", "part"]).select(
+        F.col("doc_id").alias("x"), F.explode(F.array("first", "last")).alias("y")
     )
     pairs = met.where("x != y").select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
     sketches = signatures.select("doc_id", "sketch")
