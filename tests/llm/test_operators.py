@@ -162,6 +162,31 @@ def test_near_duplicates_equal_comparing_all_pairs(spark):
     assert got == {i: root(i) for i in range(len(texts))}
 
 
+def test_a_large_group_near_the_threshold_equals_comparing_all_pairs(spark):
+    rng = random.Random(9)
+    base, texts = some_words(rng, 300, "abcdefghij").split(), []
+    for i in range(1000):
+        copy = list(base)
+        for at in rng.sample(range(300), rng.choice([4, 5])):
+            copy[at] = f"changed{i}"
+        texts.append(" ".join(copy))
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    number = {run: i for i, run in enumerate(sorted({tuple(base[i : i + 5]) for i in range(296)}))}
+    held = np.zeros((len(texts), len(number)), np.float32)
+    for i, runs in enumerate(sets):
+        held[i, [number[run] for run in runs if run in number]] = 1
+    # Changed runs differ in every copy, so only those of the first text can be shared.
+    shared, sizes = (held @ held.T).astype(float), np.array([len(s) for s in sets])
+    similar = shared >= 0.8 * (sizes[:, None] + sizes - shared)
+    np.fill_diagonal(similar, True)
+    want = np.arange(len(texts))
+    while (lower := np.where(similar, want, len(texts)).min(axis=1)).tolist() != want.tolist():
+        want = lower
+    assert 50 < len(set(want.tolist())) < 950
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert dict(near_duplicates.near_duplicate_classes(docs).collect()) == dict(enumerate(want.tolist()))
+
+
 def test_scores_equal_a_plain_backoff_model_and_add_up_to_one(spark):
     rng = random.Random(5)
     texts = [some_words(rng, rng.randint(0, 40), "abc") for _ in range(80)]

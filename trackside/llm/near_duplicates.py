@@ -6,9 +6,11 @@ agree in a coordinate with a probability equal to their weighted Jaccard
 similarity. Bands of coordinates nominate pairs, the exact similarity of the
 word shingles decides, and connected documents form one class.
 
-Every bucket compares all its members with two of them (all pairs, in buckets
-of up to three), so the work is linear in the documents however large a group
-of copies is. Documents with equal signatures are one document from the start.
+Every bucket first compares all its members with two of them (all pairs, in
+buckets of up to three), which differ from band to band. That joins most copies,
+with work linear in the documents. Members of a bucket that are then still in
+different classes are all compared with each other, in blocks.
+Documents with equal signatures are one document from the start.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +32,8 @@ BANDS = 25
 ROWS = 5
 #: Standard errors below the threshold at which a signature rules a pair out.
 MARGIN = 4.5
+#: Documents of either side of a block in which all are compared.
+BLOCK = 128
 
 
 def _uniform(x: np.ndarray) -> np.ndarray:
@@ -117,23 +122,41 @@ def _agreement(a: str, b: str) -> F.Column:
     return (same / size - 1 / 256) / (1 - 1 / 256)
 
 
-def candidate_pairs(signatures: DataFrame) -> DataFrame:
-    """Distinct pairs ``a`` > ``b`` of documents that share a band and may be similar enough, with ``agreement``.
-
-    Members of a bucket meet those with its smallest and largest id. A bucket is
-    joined in up to 16 parts, so that no task has all members of a large one.
-    """
-    members = signatures.select(
+def _members(signatures: DataFrame) -> DataFrame:
+    """One row per document and band; a bucket is joined in up to 16 parts, so that no task has all members of a large one."""
+    return signatures.select(
         "doc_id", F.explode("bands").alias("key"), F.pmod(F.xxhash64("doc_id"), F.lit(16)).cast("int").alias("part")
     )
+
+
+def shared_buckets(signatures: DataFrame) -> DataFrame:
+    """The buckets of several documents: ``key``, ``size``, two members ``first`` and ``last``, and the ``parts`` in use.
+
+    The two are drawn by a hash of document and bucket, so a document meets others in each band.
+    """
     # Whole numbers only, the parts as bits of one: this keeps one short row per band and document in the shuffle.
-    buckets = (
-        members.groupBy("key")
-        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.expr("bit_or(shiftleft(1, part))").alias("parts"))
-        .where("first != last")
-        .select("key", "first", "last", F.expr("explode(filter(sequence(0, 15), i -> getbit(parts, i) = 1))").alias("part"))
+    drawn = F.xxhash64("doc_id", "key")
+    return (
+        _members(signatures)
+        .groupBy("key")
+        .agg(
+            F.min_by("doc_id", drawn).alias("first"),
+            F.max_by("doc_id", drawn).alias("last"),
+            F.expr("bit_or(shiftleft(1, part))").alias("parts"),
+            F.count("*").alias("size"),
+        )
+        .where("size > 1")
     )
-    met = members.join(buckets, ["key", "part"]).select(
+
+
+def _in_parts(buckets: DataFrame) -> DataFrame:
+    part = F.expr("explode(filter(sequence(0, 15), i -> getbit(parts, i) = 1))").alias("part")
+    return buckets.select("key", "first", "last", part)
+
+
+def candidate_pairs(signatures: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Distinct pairs ``a`` > ``b`` of a bucket's member and one of its drawn two that may be similar enough, with ``agreement``."""
+    met = _members(signatures).join(_in_parts(buckets), ["key", "part"]).select(
         F.col("doc_id").alias("x"), F.explode(F.array("first", "last")).alias("y")
     )
     pairs = met.where("x != y").select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
@@ -161,6 +184,76 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
+def _links_in_block(block: pa.Table) -> pa.Table:
+    """Links that join the classes of a block's documents as far as all similar pairs would."""
+    ids, runs = block["doc_id"].to_numpy(), block["runs"].combine_chunks()
+    sizes = pc.list_value_length(runs).to_numpy()
+    _, run, holders = np.unique(runs.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    order = np.argsort(run, kind="stable")
+    order = order[holders[run[order]] > 1]
+    owner, run = np.repeat(np.arange(len(ids)), sizes)[order], (np.cumsum(holders > 1) - 1)[run[order]]
+    shared, width = np.zeros((len(ids), len(ids)), np.float32), 4096
+    for low in range(0, int(run[-1]) + 1 if len(run) else 0, width):
+        start, end = np.searchsorted(run, [low, low + width])
+        held = np.zeros((len(ids), width), np.float32)
+        held[owner[start:end], run[start:end] - low] = 1
+        shared += held @ held.T
+    shared = shared.astype(np.float64)
+    similar = shared >= SIMILARITY * (sizes[:, None] + sizes[None, :] - shared)
+    classes, links = block["class_id"].to_numpy().copy(), []
+    for i in range(len(ids)):
+        near = np.flatnonzero(similar[i] & (classes != classes[i]))
+        for other, at in zip(*np.unique(classes[near], return_index=True)):
+            links.append((ids[i], ids[near[at]]))
+            classes[classes == other] = classes[i]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
+
+
+def links_between_classes(signatures: DataFrame, buckets: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame | None:
+    """Similar pairs among the members of a bucket that are in different ``classes``, enough to join these; None if no bucket has such.
+
+    In each bucket the members outside its largest class are compared with all
+    others, in blocks of about ``BLOCK`` from either side.
+    """
+    crowded = _in_parts(buckets.where("size > 3")).select("key", "part")
+    members = stored(
+        _members(signatures)
+        .join(crowded, ["key", "part"])
+        .join(classes, "doc_id", "left")
+        .select("key", "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")),
+        "members",
+    )
+    mixed = stored(
+        members.groupBy("key", "class_id")
+        .agg(F.count("*").alias("n"))
+        .groupBy("key")
+        .agg(F.max_by("class_id", F.struct("n", "class_id")).alias("largest"), F.max("n").alias("inner"), F.sum("n").alias("n"))
+        .where("n > inner")
+        .select("key", "largest", F.ceil(F.col("inner") / BLOCK).alias("inners"), F.ceil((F.col("n") - F.col("inner")) / BLOCK).alias("outers")),
+        "mixed",
+    )
+    if mixed.isEmpty():
+        return None
+    # Blocks are numbered by a part of the outer members and another part, of the inner ones below 0.
+    blocks = F.expr("""
+        if(class_id = largest,
+           transform(sequence(1, outers), o -> struct(o AS one, -1 - pmod(xxhash64(doc_id), inners) AS two)),
+           concat(
+             transform(sequence(1, inners), i -> struct(1 + pmod(xxhash64(doc_id), outers) AS one, -i AS two)),
+             transform(sequence(1, outers), o -> struct(
+               least(o, 1 + pmod(xxhash64(doc_id), outers)) AS one, greatest(o, 1 + pmod(xxhash64(doc_id), outers)) AS two))))
+    """)
+    placed = stored(members.join(mixed, "key").select("key", "doc_id", "class_id", F.explode(blocks).alias("block")), "placed")
+    sets = texts.join(placed.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
+        _shingle_sets, "doc_id long, runs array<int>"
+    )
+    return stored(
+        placed.join(sets, "doc_id").groupBy("key", "block").applyInArrow(_links_in_block, "a long, b long").distinct(),
+        "similar",
+    )
+
+
 def components(links: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest id it is connected with, for each document in ``links``.
 
@@ -215,7 +308,8 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
         worded.select("doc_id", "digest").distinct().join(heads, "digest").select("doc_id", "head"), "equal"
     )
     distinct = worded.join(equal.where("doc_id = head"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    pairs = stored(candidate_pairs(distinct), "pairs")
+    buckets = stored(shared_buckets(distinct), "buckets")
+    pairs = stored(candidate_pairs(distinct, buckets), "pairs")
 
     # The likeliest pair of each document first: most others then lie within one class and need no comparison.
     likeliest = pairs.groupBy("a").agg(F.max_by("b", "agreement").alias("b"))
@@ -229,7 +323,11 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
         .select("a", "b")
     )
     more = stored(similar_pairs(stored(apart, "apart"), texts), "similar")
-    classes = components(links.union(more).union(equal.where("doc_id != head")))
+    links = links.union(more).union(equal.where("doc_id != head"))
+    classes = components(links)
+    between = links_between_classes(distinct, buckets, classes, texts)
+    if between is not None and not between.isEmpty():
+        classes = components(links.union(between))
     return signatures.select("doc_id").join(classes, "doc_id", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")
     )
