@@ -187,6 +187,18 @@ def test_a_large_group_near_the_threshold_equals_comparing_all_pairs(spark):
     assert dict(near_duplicates.near_duplicate_classes(docs).collect()) == dict(enumerate(want.tolist()))
 
 
+def test_a_link_to_one_of_two_copies_with_equal_signatures_counts(spark):
+    words = [f"w{i}" for i in range(3604)]
+    edited = [*words[:10], "edited", *words[11:]]
+    # Shares 3201 of 3600 runs with the edited copy, a similarity just over 0.8, and 3196 with the other, just under.
+    third = edited[:3205] + [f"v{i}" for i in range(399)]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate([words, edited, third])], "doc_id long, text string")
+    signatures = near_duplicates._signature_batches(docs.toArrow().to_batches())
+    sketches = [sketch for batch in signatures for sketch in batch["sketch"].to_pylist()]
+    assert sketches[0] == sketches[1]
+    assert {r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()} == {0}
+
+
 def test_scores_equal_a_plain_backoff_model_and_add_up_to_one(spark):
     rng = random.Random(5)
     texts = [some_words(rng, rng.randint(0, 40), "abc") for _ in range(80)]

@@ -10,7 +10,7 @@ Every bucket first compares all its members with two of them (all pairs, in
 buckets of up to three), which differ from band to band. That joins most copies,
 with work linear in the documents. Members of a bucket that are then still in
 different classes are all compared with each other, in blocks.
-Documents with equal signatures are one document from the start.
+Documents with equal sets of shingles are one document from the start.
 """
 
 from __future__ import annotations
@@ -79,6 +79,16 @@ def dart_signatures(
     return best.reshape(n_sets, size)
 
 
+def set_digests(elements: np.ndarray, owner: np.ndarray, n_sets: int) -> np.ndarray:
+    """A hash of each set's distinct elements, in whatever order; ``owner``, the set of each element, ascends."""
+    _, first = np.unique(mix(elements + mix(owner.astype(np.uint64))), return_index=True)
+    first.sort()
+    sums = np.zeros(len(first) + 1, dtype=np.uint64)
+    np.cumsum(mix(elements[first]), out=sums[1:])
+    bounds = np.searchsorted(owner[first], np.arange(n_sets + 1))
+    return mix(sums[bounds[1:]] - sums[bounds[:-1]])
+
+
 def _signature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         runs, owner = shingles(*hashed_words(batch.column(1)), SHINGLE_WORDS)
@@ -92,7 +102,7 @@ def _signature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             [
                 batch.column(0),
                 pa.array(has_words),
-                pa.array(mix(scaled.sum(axis=1, dtype=np.uint64)).view(np.int64)),
+                pa.array(set_digests(runs, owner, len(batch)).view(np.int64)),
                 pa.ListArray.from_arrays(
                     np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.ravel().view(np.int64)
                 ),
