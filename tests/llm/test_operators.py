@@ -256,6 +256,25 @@ def test_licences_and_their_places(spark):
     }
 
 
+def test_licences_by_short_names_and_by_their_own_sentences(spark):
+    texts = {
+        "Licensed under GPLv3": "gpl-3",
+        "Licensed under the LGPLv3.": "lgpl-3",
+        "available under AGPLv3": "agpl-3",
+        "Licensed under MPLv2": "mpl-2",
+        "It is under the GPL.": "gpl",
+        "I have released it into the Public\nDomain.": "public-domain",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy": "mit",
+        "Redistribution and use in source and binary forms, with or without modification": "bsd",
+        "modify it under the terms of the GNU General Public License as published by the Free Software Foundation, "
+        "either version 2 of the License, or any later version": "gpl-2",
+        "Permission to enter the public library": "",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in license_scan.scan_licenses(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_lines_go_by_the_share_of_their_own_host(spark):
     rows = [(i, f"menu\nstory {i}\n\nmenu", "a") for i in range(20)] + [(i, f"menu\nother {i}", "b") for i in range(20, 24)]
     # Copies of one page don't make its lines boilerplate.

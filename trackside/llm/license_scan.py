@@ -24,51 +24,51 @@ PHRASES = {
 LICENSES = {
     "mit": ("mit|expat", "mit"),
     "mit-0": ("mit no attribution", "mit 0"),
-    "apache-2": ("apache( software)?( license)?( version| v)? ?2( 0)?", "apache 2 0"),
-    "apache-1.1": ("apache( software)?( license)?( version| v)? ?1 1", "apache 1 1"),
-    "apache-1": ("apache( software)?( license)?( version| v)? ?1 0", "apache 1 0"),
+    "apache-2": ("apache( software)?( license)?( version| ?v)? ?2( 0)?", "apache 2 0"),
+    "apache-1.1": ("apache( software)?( license)?( version| ?v)? ?1 1", "apache 1 1"),
+    "apache-1": ("apache( software)?( license)?( version| ?v)? ?1 0", "apache 1 0"),
     "bsd-2": ("(bsd 2 clause|2 clause bsd|simplified bsd|freebsd)", "bsd 2 clause"),
     "bsd-3": ("(bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)", "bsd 3 clause"),
     "bsd-4": ("(bsd 4 clause|4 clause bsd|original bsd)", "bsd 4 clause"),
     "bsd-0": ("(zero clause bsd|bsd zero clause|0bsd)", "0bsd"),
     "bsd": ("(bsd|berkeley software distribution)", "bsd"),
     "isc": ("isc|internet systems consortium", "isc"),
-    "gpl-1": ("(gnu )?(gpl|general public license)( version| v)? ?1( 0)?", "gpl 1 0"),
-    "gpl-2": ("(gnu )?(gpl|general public license)( version| v)? ?2( 0)?", "gpl 2 0"),
-    "gpl-3": ("(gnu )?(gpl|general public license)( version| v)? ?3( 0)?", "gpl 3 0"),
-    "gpl": ("gnu (gpl|general public license)", "gpl"),
-    "lgpl-2": ("(gnu )?(lgpl|(lesser|library) general public license)( version| v)? ?2( 0)?", "lgpl 2 0"),
-    "lgpl-2.1": ("(gnu )?(lgpl|(lesser|library) general public license)( version| v)? ?2 1", "lgpl 2 1"),
-    "lgpl-3": ("(gnu )?(lgpl|(lesser|library) general public license)( version| v)? ?3( 0)?", "lgpl 3 0"),
-    "lgpl": ("gnu (lgpl|(lesser|library) general public license)", "lgpl"),
-    "agpl-3": ("(gnu )?(agpl|affero (gpl|general public license))( version| v)? ?3( 0)?", "agpl 3 0"),
+    "gpl-1": ("(gnu )?(gpl|general public license)( version| ?v)? ?1( 0)?", "gpl 1 0"),
+    "gpl-2": ("(gnu )?(gpl|general public license)( version| ?v)? ?2( 0)?", "gpl 2 0"),
+    "gpl-3": ("(gnu )?(gpl|general public license)( version| ?v)? ?3( 0)?", "gpl 3 0"),
+    "gpl": ("(gnu )?(gpl|general public license)", "gpl"),
+    "lgpl-2": ("(gnu )?(lgpl|(lesser|library) general public license)( version| ?v)? ?2( 0)?", "lgpl 2 0"),
+    "lgpl-2.1": ("(gnu )?(lgpl|(lesser|library) general public license)( version| ?v)? ?2 1", "lgpl 2 1"),
+    "lgpl-3": ("(gnu )?(lgpl|(lesser|library) general public license)( version| ?v)? ?3( 0)?", "lgpl 3 0"),
+    "lgpl": ("(gnu )?(lgpl|(lesser|library) general public license)", "lgpl"),
+    "agpl-3": ("(gnu )?(agpl|affero (gpl|general public license))( version| ?v)? ?3( 0)?", "agpl 3 0"),
     "agpl": ("(gnu )?(agpl|affero (gpl|general public license))", "agpl 1 0"),
     "gfdl": ("(gnu )?(gfdl|free documentation license)", "gfdl 1 3"),
-    "mpl-1.1": ("(mpl|mozilla public license)( version| v)? ?1 1", "mpl 1 1"),
-    "mpl-2": ("(mpl|mozilla public license)( version| v)? ?2( 0)?", "mpl 2 0"),
-    "epl-1": ("(epl|eclipse public license)( version| v)? ?1( 0)?", "epl 1 0"),
-    "epl-2": ("(epl|eclipse public license)( version| v)? ?2( 0)?", "epl 2 0"),
-    "edl-1": ("eclipse distribution license( version| v)?( 1( 0)?)?", "bsd 3 clause eclipse"),
-    "cddl-1": ("(cddl|common development and distribution license)( version| v)?( 1( 0| 1)?)?", "cddl 1 0"),
-    "cpl-1": ("common public license( version| v)?( 1( 0)?)?", "cpl 1 0"),
-    "cpal-1": ("common public attribution license( version| v)?( 1( 0)?)?", "cpal 1 0"),
-    "eupl-1.1": ("(eupl|european union public licen[sc]e)( version| v)? ?1 1", "eupl 1 1"),
-    "eupl-1.2": ("(eupl|european union public licen[sc]e)( version| v)? ?1 2", "eupl 1 2"),
-    "osl-3": ("open software license( version| v)?( 3( 0)?)?", "osl 3 0"),
-    "afl-3": ("academic free license( version| v)?( 3( 0)?)?", "afl 3 0"),
-    "artistic-1": ("artistic license( version| v)? ?1( 0)?", "artistic 1 0"),
-    "artistic-2": ("artistic license( version| v)? ?2( 0)?", "artistic 2 0"),
+    "mpl-1.1": ("(mpl|mozilla public license)( version| ?v)? ?1 1", "mpl 1 1"),
+    "mpl-2": ("(mpl|mozilla public license)( version| ?v)? ?2( 0)?", "mpl 2 0"),
+    "epl-1": ("(epl|eclipse public license)( version| ?v)? ?1( 0)?", "epl 1 0"),
+    "epl-2": ("(epl|eclipse public license)( version| ?v)? ?2( 0)?", "epl 2 0"),
+    "edl-1": ("eclipse distribution license( version| ?v)?( 1( 0)?)?", "bsd 3 clause eclipse"),
+    "cddl-1": ("(cddl|common development and distribution license)( version| ?v)?( 1( 0| 1)?)?", "cddl 1 0"),
+    "cpl-1": ("common public license( version| ?v)?( 1( 0)?)?", "cpl 1 0"),
+    "cpal-1": ("common public attribution license( version| ?v)?( 1( 0)?)?", "cpal 1 0"),
+    "eupl-1.1": ("(eupl|european union public licen[sc]e)( version| ?v)? ?1 1", "eupl 1 1"),
+    "eupl-1.2": ("(eupl|european union public licen[sc]e)( version| ?v)? ?1 2", "eupl 1 2"),
+    "osl-3": ("open software license( version| ?v)?( 3( 0)?)?", "osl 3 0"),
+    "afl-3": ("academic free license( version| ?v)?( 3( 0)?)?", "afl 3 0"),
+    "artistic-1": ("artistic license( version| ?v)? ?1( 0)?", "artistic 1 0"),
+    "artistic-2": ("artistic license( version| ?v)? ?2( 0)?", "artistic 2 0"),
     "perl": ("(the )?same terms as perl( itself)?", "artistic 1 0 perl"),
-    "python-2": ("(python software foundation|psf|python) license( version| v)?( 2)?", "psf 2 0"),
+    "python-2": ("(python software foundation|psf|python) license( version| ?v)?( 2)?", "psf 2 0"),
     "ruby": ("ruby license", "ruby"),
-    "php-3": ("php license( version| v)?( 3( 0?1)?)?", "php 3 01"),
-    "zend-2": ("zend engine license( version| v)?( 2( 0)?)?", "zend 2 0"),
+    "php-3": ("php license( version| ?v)?( 3( 0?1)?)?", "php 3 01"),
+    "zend-2": ("zend engine license( version| ?v)?( 2( 0)?)?", "zend 2 0"),
     "zlib": ("zlib( libpng)?", "zlib"),
     "libpng": ("libpng", "libpng 2 0"),
-    "bsl-1": ("boost( software)? license( version| v)?( 1( 0)?)?", "bsl 1 0"),
-    "busl-1.1": ("business source license( version| v)?( 1 1)?", "busl 1 1"),
-    "sspl-1": ("(sspl|server side public license)( version| v)?( 1( 0)?)?", "sspl 1 0"),
-    "elastic-2": ("elastic license( version| v)?( 2( 0)?)?", "elastic 2 0"),
+    "bsl-1": ("boost( software)? license( version| ?v)?( 1( 0)?)?", "bsl 1 0"),
+    "busl-1.1": ("business source license( version| ?v)?( 1 1)?", "busl 1 1"),
+    "sspl-1": ("(sspl|server side public license)( version| ?v)?( 1( 0)?)?", "sspl 1 0"),
+    "elastic-2": ("elastic license( version| ?v)?( 2( 0)?)?", "elastic 2 0"),
     "unlicense": ("unlicense", "unlicense"),
     "wtfpl": ("(wtfpl|do what the fuck you want to public license)", "wtfpl"),
     "public-domain": ("(in|into|to) the public domain", "publicdomain"),
@@ -79,14 +79,14 @@ LICENSES = {
     "cc-by-nc": ("(cc by nc|creative commons attribution non ?commercial)( [1-4] [05])?", "cc by nc 4 0"),
     "cc-by-nc-sa": ("(cc by nc sa|creative commons attribution non ?commercial share ?alike)( [1-4] [05])?", "cc by nc sa 4 0"),
     "cc-by-nc-nd": ("(cc by nc nd|creative commons attribution non ?commercial no ?deriv(ative)?s?)( [1-4] [05])?", "cc by nc nd 4 0"),
-    "odbl-1": ("(odbl|open (data commons open )?database license)( version| v)?( 1( 0)?)?", "odbl 1 0"),
-    "odc-by-1": ("(odc by|open data commons attribution license)( version| v)?( 1( 0)?)?", "odc by 1 0"),
-    "pddl-1": ("(pddl|public domain dedication and license)( version| v)?( 1( 0)?)?", "pddl 1 0"),
-    "cdla-permissive": ("community data license agreement permissive( version| v)?( [12]( 0)?)?", "cdla permissive 2 0"),
-    "cdla-sharing": ("community data license agreement sharing( version| v)?( 1( 0)?)?", "cdla sharing 1 0"),
-    "ogl-uk-3": ("open government licen[sc]e( version| v)?( [123]( 0)?)?", "ogl uk 3 0"),
-    "ofl-1.1": ("(sil )?(ofl|open font license)( version| v)?( 1 [01])?", "ofl 1 1"),
-    "ubuntu-font-1": ("ubuntu font licen[sc]e( version| v)?( 1( 0)?)?", "ubuntu font 1 0"),
+    "odbl-1": ("(odbl|open (data commons open )?database license)( version| ?v)?( 1( 0)?)?", "odbl 1 0"),
+    "odc-by-1": ("(odc by|open data commons attribution license)( version| ?v)?( 1( 0)?)?", "odc by 1 0"),
+    "pddl-1": ("(pddl|public domain dedication and license)( version| ?v)?( 1( 0)?)?", "pddl 1 0"),
+    "cdla-permissive": ("community data license agreement permissive( version| ?v)?( [12]( 0)?)?", "cdla permissive 2 0"),
+    "cdla-sharing": ("community data license agreement sharing( version| ?v)?( 1( 0)?)?", "cdla sharing 1 0"),
+    "ogl-uk-3": ("open government licen[sc]e( version| ?v)?( [123]( 0)?)?", "ogl uk 3 0"),
+    "ofl-1.1": ("(sil )?(ofl|open font license)( version| ?v)?( 1 [01])?", "ofl 1 1"),
+    "ubuntu-font-1": ("ubuntu font licen[sc]e( version| ?v)?( 1( 0)?)?", "ubuntu font 1 0"),
     "ms-pl": ("(ms pl|microsoft public license)", "ms pl"),
     "ms-rl": ("(ms rl|microsoft reciprocal license)", "ms rl"),
     "ncsa": ("(university of illinois )?ncsa( open source)?", "ncsa"),
@@ -97,16 +97,16 @@ LICENSES = {
     "postgresql": ("postgresql license", "postgresql"),
     "vim": ("vim license", "vim"),
     "tcl": ("tcl tk license", "tcl"),
-    "upl-1": ("universal permissive license( version| v)?( 1( 0)?)?", "upl 1 0"),
-    "blueoak-1": ("blue oak model license( version| v)?( 1( 0)?( 0)?)?", "blueoak 1 0 0"),
-    "mulan-2": ("mulan (psl|permissive software license)( version| v)?( 2)?", "mulanpsl 2 0"),
-    "cecill-2": ("cecill( free software)?( license)?( agreement)?( version| v)?( 2( [01])?)?", "cecill 2 1"),
+    "upl-1": ("universal permissive license( version| ?v)?( 1( 0)?)?", "upl 1 0"),
+    "blueoak-1": ("blue oak model license( version| ?v)?( 1( 0)?( 0)?)?", "blueoak 1 0 0"),
+    "mulan-2": ("mulan (psl|permissive software license)( version| ?v)?( 2)?", "mulanpsl 2 0"),
+    "cecill-2": ("cecill( free software)?( license)?( agreement)?( version| ?v)?( 2( [01])?)?", "cecill 2 1"),
     "hpnd": ("historical permission notice and disclaimer", "hpnd"),
-    "ipl-1": ("ibm public license( version| v)?( 1( 0)?)?", "ipl 1 0"),
-    "npl-1.1": ("netscape public license( version| v)?( 1 [01])?", "npl 1 1"),
-    "apsl-2": ("apple public source license( version| v)?( [12]( [012])?)?", "apsl 2 0"),
-    "rpl-1.5": ("reciprocal public license( version| v)?( 1 [15])?", "rpl 1 5"),
-    "qpl-1": ("q public license( version| v)?( 1( 0)?)?", "qpl 1 0"),
+    "ipl-1": ("ibm public license( version| ?v)?( 1( 0)?)?", "ipl 1 0"),
+    "npl-1.1": ("netscape public license( version| ?v)?( 1 [01])?", "npl 1 1"),
+    "apsl-2": ("apple public source license( version| ?v)?( [12]( [012])?)?", "apsl 2 0"),
+    "rpl-1.5": ("reciprocal public license( version| ?v)?( 1 [15])?", "rpl 1 5"),
+    "qpl-1": ("q public license( version| ?v)?( 1( 0)?)?", "qpl 1 0"),
     "llama": ("llama [234]( [123])? community license", "llama"),
     "openrail": ("(open ?rail( m)?|responsible ai license)", "openrail"),
 }
@@ -124,19 +124,49 @@ CONTEXTS = (
     (r"({name}) licen[sc]ed?", "licen", 0.7),
     (r"licen[sc]e (is )?({name})", "licen", 0.6),
 )
+_WORK = "(work|works|software|code|file|files|program|library|text|book|ebook|document|image|data|material)"
+_GRANT = "permission is hereby granted free of charge"
+_GNU = "as published by the free software foundation (either )?version"
+#: Label, regular expression and key word of public-domain dedications and of sentences from the licences themselves.
+SENTENCES = (
+    ("public-domain", "(released|placed|put|dedicated|donated|given|contributed|committed)( [^ ]+){0,4} (in|into|to) the public domain", "public domain"),
+    ("public-domain", f"(this|these|the) {_WORK} (is|are) (hereby |now )?(in the )?public domain", "public domain"),
+    ("unlicense", "this is free and unencumbered software( released into the public domain)?", "unencumbered"),
+    ("cc0", "to the extent possible under law( [^ ]+){1,20} waived all copyright", "waived all copyright"),
+    ("mit", f"{_GRANT}( to any person obtaining a copy)?", _GRANT),
+    ("bsl-1", f"{_GRANT} to any person or organization obtaining a copy", _GRANT),
+    ("ofl-1.1", f"{_GRANT} to any person obtaining a copy of the font software", _GRANT),
+    ("isc", "permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted", "with or without fee"),
+    ("hpnd", "permission to use copy modify( and)? distribute( and sell)? this software and its documentation for any purpose", "and its documentation"),
+    ("bsd", "redistribution and use in source and binary forms( with or without modification)?( are permitted)?", "redistribution and use"),
+    ("bsd-3", "neither the names? of( [^ ]+){1,25} may be used to endorse or promote products", "endorse or promote"),
+    ("bsd-4", "all advertising materials mentioning features or use of this software", "advertising materials"),
+    ("zlib", "without any express or implied warranty in no event will the authors be held liable", "will the authors be held liable"),
+    ("gpl-2", f"under the terms of the gnu general public license {_GNU} 2 of the license", "general public license as published"),
+    ("gpl-3", f"under the terms of the gnu general public license {_GNU} 3 of the license", "general public license as published"),
+    ("lgpl-2", f"under the terms of the gnu (lesser|library) general public license {_GNU} 2 of the license", "general public license as published"),
+    ("lgpl-2.1", f"under the terms of the gnu lesser general public license {_GNU} 2 1 of the license", "general public license as published"),
+    ("lgpl-3", f"under the terms of the gnu lesser general public license {_GNU} 3 of the license", "general public license as published"),
+    ("agpl-3", f"under the terms of the gnu affero general public license {_GNU} 3 of the license", "general public license as published"),
+)
 #: A text without any of these has no licence statement.
-KEY_WORDS = r"(?i)licen[sc]|spdx|(?<![a-z0-9])(?:under|cc)(?![a-z0-9])"
+KEY_WORDS = (
+    r"(?i)licen[sc]|spdx|(?<![a-z0-9])(?:under|cc)(?![a-z0-9])|public[^a-z0-9]+domain|unencumbered"
+    r"|permission|redistribution|endorse|advertising|held[^a-z0-9]+liable"
+)
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def signature_rules() -> list[dict]:
-    """Every licence in every context: ``label``, ``pattern``, ``key`` word, ``priority`` and ``score``."""
+    """Every licence in every context, and the sentences: ``label``, ``pattern``, ``key`` word, ``priority`` and ``score``."""
     rules = []
     for priority, (context, key, score) in enumerate(CONTEXTS):
         for label, (name, spdx) in LICENSES.items():
             pattern = context.format(name=name, spdx=spdx)
             rules.append({"label": label, "pattern": f" {pattern}(?= )", "key": key, "priority": priority, "score": score})
+    for label, pattern, key in SENTENCES:
+        rules.append({"label": label, "pattern": f" {pattern}(?= )", "key": key, "priority": len(CONTEXTS), "score": 0.95})
     return rules
 
 
