@@ -1,4 +1,4 @@
-"""The operators applied to a folder of tables: ``documents``, ``embeddings`` and ``pages``.
+"""The operators applied to a folder of tables: ``documents``, ``embeddings``, ``pages`` and others.
 
 Every function takes ``(spark, tables_dir)`` and returns a DataFrame.
 """
@@ -14,12 +14,15 @@ from trackside.llm import (
     exact_search,
     katz_model,
     language_id,
+    lexical_search,
     license_scan,
     line_dedup,
     near_duplicates,
     packing,
     prefix_forest,
+    source_divergence,
     source_mix,
+    toxicity,
     url_filter,
 )
 
@@ -102,3 +105,22 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def largest_embedding_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty vectors with the largest inner product with every twentieth one, in whole numbers."""
     return exact_search.largest_inner_products(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def differing_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each source of documents differs from the others of its language, and by which terms."""
+    return source_divergence.audit_sources(_table(spark, tables_dir, "documents"))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance that each document is toxic, learned from four fifths of the labelled ones."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = _remainder("doc_id", 5) == 0
+    model = toxicity.train(docs, _table(spark, tables_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that rank highest for the words of each benchmark item."""
+    return lexical_search.search_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))

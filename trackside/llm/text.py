@@ -7,6 +7,8 @@ straight from the UTF-8 bytes, so no Python string is made per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -31,6 +33,8 @@ def fold_table() -> np.ndarray:
 
 
 _FOLD = fold_table()
+#: Per byte value: letters, digits and non-ASCII bytes, with A-Z as a-z, and every other byte as a space.
+_TERMS = np.where(np.char.isalnum(_FOLD.view("S1")) | (np.arange(256) > 127), _FOLD, 32).astype(np.uint8)
 _BYTE_VALUES = mix(_FOLD.astype(np.uint64) + np.uint64(1))
 
 
@@ -56,6 +60,21 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def row_slices(bounds: np.ndarray, size: int = 4 << 20, most: int | None = None) -> Iterator[tuple[int, int]]:
+    """First and last row, exclusive, of stretches of texts of about ``size`` bytes and ``most`` rows; longer texts go alone."""
+    low, rows = 0, len(bounds) - 1
+    while low < rows:
+        high = max(low + 1, int(np.searchsorted(bounds, bounds[low] + size, "right")) - 1)
+        high = min(high, rows, low + (most or rows))
+        yield low, high
+        low = high
+
+
+def folded_terms(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with only letters, digits and non-ASCII characters left, A-Z as a-z, and spaces for all others."""
+    return _TERMS[data]
+
+
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words in order, and where each text's words start, with the end last."""
     data, bounds = utf8_bytes(texts)
