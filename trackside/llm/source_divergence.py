@@ -16,15 +16,15 @@ from functools import partial
 from heapq import merge
 from itertools import groupby
 from operator import itemgetter
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackside.llm.storage import small_batches, stored
-from trackside.llm.text import folded_terms, utf8_bytes
+from trackside.llm.text import folded_terms, hashed_words, utf8_bytes
 
 #: A term has to be in so many documents of its language.
 MIN_DOCUMENTS = 30
@@ -35,7 +35,7 @@ SHARD_BYTES = 8 << 20
 #: Bytes of text split into terms at a time.
 SLICE_BYTES = 1 << 20
 #: Frequencies in one part of the pair corrections, about, and sources compared with all others in one task.
-PART_ROWS = 1_000_000
+PART_ROWS = 100_000
 SOURCE_BLOCK = 1024
 SCALE, SMOOTHING = 1_000_000_000, 5
 _RUN = "lang string, shard int, terms array<string>, sources array<string>, counts array<long>, documents array<long>"
@@ -54,20 +54,25 @@ def _terms(text: bytes) -> Iterator[list[bytes]]:
 
 def _runs(block: dict[tuple[str, str], tuple[Counter, Counter]], shards: int) -> pa.RecordBatch:
     """A block's postings as runs sorted by term and source, one per language and shard."""
-    runs: dict[tuple[str, int], list[tuple[bytes, str, int, int]]] = {}
+    parts = []
     for (lang, source), (counts, documents) in block.items():
-        for term, count in counts.items():
-            runs.setdefault((lang, crc32(term) % shards), []).append((term, source, count, documents[term]))
-    rows = {name: [] for name in ("lang", "shard", "terms", "sources", "counts", "documents")}
-    for (lang, shard), run in runs.items():
-        run.sort()
-        for name, value in zip(rows, (lang, shard, *zip(*run, strict=True)), strict=True):
-            rows[name].append(value)
-    texts, numbers = pa.list_(pa.string()), pa.list_(pa.int64())
-    types = (pa.string(), pa.int32(), pa.list_(pa.binary()), texts, numbers, numbers)
-    columns = [pa.array(values, kind) for values, kind in zip(rows.values(), types, strict=True)]
-    columns[2] = columns[2].cast(texts)
-    return pa.RecordBatch.from_arrays(columns, names=list(rows))
+        terms = pa.array(list(counts), pa.binary()).cast(pa.string())
+        columns = {
+            "lang": pa.repeat(lang, len(terms)),
+            "shard": pa.array((hashed_words(terms)[0] % np.uint64(shards)).astype(np.int32)),
+            "terms": terms,
+            "sources": pa.repeat(source, len(terms)),
+            "counts": pa.array(list(counts.values()), pa.int64()),
+            "documents": pa.array(list(map(documents.__getitem__, counts)), pa.int64()),
+        }
+        parts.append(pa.table(columns))
+    postings = pa.concat_tables(parts).sort_by([(name, "ascending") for name in ("lang", "shard", "terms", "sources")]).combine_chunks()
+    lang, shard = postings["lang"].to_numpy(zero_copy_only=False), postings["shard"].to_numpy()
+    starts = np.flatnonzero(np.append(True, (lang[1:] != lang[:-1]) | (shard[1:] != shard[:-1])))
+    offsets = pa.array(np.append(starts, len(postings)).astype(np.int32))
+    keys = [postings[name].combine_chunks().take(pa.array(starts)) for name in ("lang", "shard")]
+    lists = [pa.ListArray.from_arrays(offsets, postings[name].combine_chunks()) for name in postings.column_names[2:]]
+    return pa.RecordBatch.from_arrays([*keys, *lists], names=postings.column_names)
 
 
 def _index_blocks(batches: Iterator[pa.RecordBatch], shards: int, postings: int) -> Iterator[pa.RecordBatch]:
@@ -95,16 +100,22 @@ def _index_blocks(batches: Iterator[pa.RecordBatch], shards: int, postings: int)
 
 def _merged_runs(table: pa.Table, min_documents: int) -> pa.Table:
     """The frequencies by source of a shard's terms in at least ``min_documents`` documents, with the term's total."""
-    runs = [zip(*(column[i].as_py() for column in table.columns[2:]), strict=True) for i in range(len(table))]
-    rows = []
-    for term, postings in groupby(merge(*runs), itemgetter(0)):
-        found, documents = {}, 0
-        for _, source, count, held in postings:
-            found[source] = found.get(source, 0) + count
-            documents += held
-        if documents >= min_documents:
-            total = sum(found.values())
-            rows += [(term, source, count, total, i == 0) for i, (source, count) in enumerate(found.items())]
+    columns = [column.combine_chunks() for column in table.columns[2:]]
+    postings = pa.table([column.flatten() for column in columns], names=table.column_names[2:])
+    held = postings.group_by("terms").aggregate([("documents", "sum")])
+    kept = held.filter(pc.greater_equal(held["documents_sum"], min_documents))["terms"].combine_chunks()
+    ends = np.cumsum(pc.list_value_length(columns[0]).to_numpy())
+    runs, rows = [], []
+    for start, end in zip([0, *ends[:-1]], ends, strict=True):
+        run = postings.slice(start, end - start)
+        run = run.filter(pc.is_in(run["terms"], kept))
+        runs.append(zip(*(column.to_pylist() for column in run.columns), strict=True))
+    for term, same_term in groupby(merge(*runs), itemgetter(0)):
+        found = Counter()
+        for _, source, count, _ in same_term:
+            found[source] += count
+        total = found.total()
+        rows += [(term, source, count, total, i == 0) for i, (source, count) in enumerate(found.items())]
     terms, sources, counts, totals, first = zip(*rows, strict=True) if rows else ((),) * 5
     return pa.table(
         {
