@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same
 from trackside import jobs
-from trackside.plans import columns, dashboard, models, quality, reports
+from trackside.plans import columns, dashboard, models, quality, reports, runs
 
 CASES = [
     ("stg_movements", jobs.stg_movements, models.STG_MOVEMENTS_SQL, False),
@@ -59,6 +59,10 @@ CASES = [
     ("train_status_summary", jobs.train_status_summary, dashboard.TRAIN_STATUS_SUMMARY_SQL, False),
     ("late_counts_by_location", jobs.late_counts_by_location, dashboard.LATE_COUNTS_BY_LOCATION_SQL, True),
     ("late_minutes_by_company", jobs.late_minutes_by_company, dashboard.LATE_MINUTES_BY_COMPANY_SQL, False),
+    ("punctuality_cube", jobs.punctuality_cube, dashboard.PUNCTUALITY_CUBE_SQL, False),
+    ("unusual_late_days", jobs.unusual_late_days, dashboard.UNUSUAL_LATE_DAYS_SQL, False),
+    ("delay_growth_by_section", jobs.delay_growth_by_section, runs.DELAY_GROWTH_BY_SECTION_SQL, False),
+    ("busiest_moment_per_day", jobs.busiest_moment_per_day, runs.BUSIEST_MOMENT_PER_DAY_SQL, False),
     ("late_hour_of_day_profile", jobs.late_hour_of_day_profile, dashboard.LATE_HOUR_OF_DAY_PROFILE_SQL, False),
 ]
 

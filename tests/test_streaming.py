@@ -129,3 +129,24 @@ def test_snapshots_keep_the_current_report_unchanged(spark, scratch):
     last = spark.read.parquet(f"{out}/pairs").where("batch_id = 2").drop("batch_id")
     live.write_changelog(last, 2, f"{out}/pairs", keys, 1)
     assert {tuple(r) for r in live.read_never_late_or_off_route(spark, f"{out}/pairs").collect()} == expected
+
+
+def test_board_shows_the_latest_report_whatever_the_order_of_arrival(spark, scratch):
+    def at(time, train="T1", **values):
+        return movement(train_id=train, actual_timestamp=time and ts(f"2024-01-{time}:00"), **values)
+
+    batches = [
+        [at("15 09:00", loc_stanox="2", variation_status="LATE", timetable_variation=4), at(None, "T2"), at("15 09:00", None)],
+        # Later by arrival, earlier by its own time.
+        [at("15 08:00", loc_stanox="1", next_report_stanox="2"), at("15 07:00", "T3", loc_stanox="7")],
+        [at("16 10:00", loc_stanox=None, event_type=None), at("15 07:00", "T3", loc_stanox="7")],
+    ]
+    boards = []
+    for order in ([0, 1, 2], [2, 1, 0]):
+        folder = f"{scratch}/{order[0]}"
+        for i in order:
+            movements_df(spark, batches[i]).coalesce(1).write.mode("append").parquet(f"{folder}/source")
+            stream = live.movement_stream(spark, f"{folder}/source")
+            run(live.start_changelog(live.train_board(stream), f"{folder}/log", f"{folder}/ck", keys=["train_id"], snapshot_every=1))
+        boards.append({r.train_id: (r.actual_timestamp.isoformat(), r.event_type, r.loc_stanox, r.variation_status) for r in live.read_train_board(spark, f"{folder}/log").collect()})
+    assert boards[0] == boards[1] == {"T1": ("2024-01-16T10:00:00", None, None, None), "T3": ("2024-01-15T07:00:00", "ARRIVAL", "7", None)}

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackside.operators import aggregates, filters
-from trackside.plans import columns, dashboard, ingest, models, quality, refresh, reports
+from trackside.plans import columns, dashboard, ingest, models, quality, refresh, reports, runs, train_sketches
 from trackside.session import configure, new_work_dir
-from trackside.sources import catalog, landing, tables
+from trackside.sources import catalog, landing, landing_faults, tables
 from trackside.sources.tables import read_stored
 from trackside.sources.tables import write_partitioned as store_partitioned
 
@@ -228,6 +228,12 @@ def unmatched_company_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.unmatched_company_ids(read_movements(spark, tables_dir), read_companies(spark, tables_dir))
 
 
+def failed_landing_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records of ``landing_records`` that keep their day from loading, with the reason."""
+    configure(spark)
+    return landing_faults.faulty_records(tables.read_parquet_table(spark, tables_dir, "landing_records"))
+
+
 def duplicate_movement_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_movement_rows(read_movements(spark, tables_dir))
 
@@ -293,6 +299,26 @@ def approx_late_minutes_quantiles(spark: SparkSession, tables_dir: str) -> DataF
     return dashboard.approx_late_minutes_quantiles(_late_joined(spark, tables_dir))
 
 
+def punctuality_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboard.punctuality_cube(_fact(spark, tables_dir))
+
+
+def unusual_late_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboard.unusual_late_days(read_movements(spark, tables_dir))
+
+
+def trains_in_any_period(
+    spark: SparkSession,
+    tables_dir: str,
+    first: tuple[dt.date, dt.date] = (dt.date(2025, 10, 1), dt.date(2025, 10, 31)),
+    second: tuple[dt.date, dt.date] = (dt.date(2025, 11, 1), dt.date(2025, 11, 30)),
+) -> DataFrame:
+    """Store a summary of each company's trains per day, and answer two periods from the summaries."""
+    summaries = new_work_dir(spark, "train-sketches")
+    train_sketches.write_train_sketches(_fact(spark, tables_dir), summaries)
+    return train_sketches.trains_in_periods(spark, summaries, first, second)
+
+
 # Ingestion ----------------------------------------------------------------
 #
 # Jobs that write take a fresh folder below spark.checkpoint.dir, the folder
@@ -437,12 +463,20 @@ def late_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_run_delay_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from trackside.plans import runs
-
     return runs.train_run_delay_growth(read_movements(spark, tables_dir))
 
 
-def location_peak_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from trackside.plans import runs
+def delay_growth_by_section(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runs.delay_growth_by_section(apply_corrections(spark, tables_dir))
+
+
+def busiest_moment_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runs.busiest_moment_per_day(apply_corrections(spark, tables_dir))
 
+
+def forecast_arrival_delay(spark: SparkSession, tables_dir: str, since: dt.date = dt.date(2025, 11, 16)) -> DataFrame:
+    return runs.forecast_arrival_delay(read_movements(spark, tables_dir), since)
+
+
+def location_peak_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.location_peak_hours(read_movements(spark, tables_dir))

@@ -6,7 +6,7 @@ most followed by a top-1-per-group window over the small aggregated result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackside.functions.timeparts import utc_date, utc_hour_bucket
@@ -176,6 +176,47 @@ def approx_late_minutes_quantiles(late_joined: DataFrame, accuracy: int = QUANTI
     )
 
 
+def punctuality_cube(fact: DataFrame) -> DataFrame:
+    """Records by company, UTC day and status, with every subtotal and the grand total.
+
+    ``all_companies``, ``all_days`` and ``all_statuses`` tell a sum over all values, whose
+    column is NULL, from a value that is NULL itself. Rows are counted at the
+    finest grain first, so that only these counts are copied to the eight groupings.
+    """
+    keys = {"company_name": "all_companies", "actual_date": "all_days", "variation_status": "all_statuses"}
+    finest = fact.groupBy("company_name", utc_date("actual_timestamp_utc").alias("actual_date"), "variation_status").agg(
+        F.count(F.lit(1)).alias("records")
+    )
+    sums = finest.cube(*keys).agg(*[(F.grouping(k) == 1).alias(name) for k, name in keys.items()], F.sum("records").alias("records"))
+    return sums.select(*keys, *keys.values(), "records")
+
+
+def unusual_late_days(movements: DataFrame, days_before: int = 14, least: int = 5, factor: float = 3) -> DataFrame:
+    """Locations and UTC days with at least ``least`` LATE records and over ``factor`` times the location's usual number.
+
+    Usual is the median of the ``days_before`` days before, in which a day without
+    LATE records counts as 0. Days whose history would start before the first
+    day of the movements aren't judged. The window runs over one row per
+    location and day.
+    """
+    first_day = movements.agg(F.min(utc_date("actual_timestamp"))).first()[0]
+    late = (
+        movements.where((F.col("variation_status") == LATE) & F.col("loc_stanox").isNotNull() & F.col("actual_timestamp").isNotNull())
+        .groupBy("loc_stanox", utc_date("actual_timestamp").alias("day"))
+        .agg(F.count(F.lit(1)).alias("late_records"))
+    )
+    before = Window.partitionBy("loc_stanox").orderBy(F.unix_date("day")).rangeBetween(-days_before, -1)
+    counts = F.array_sort(F.collect_list("late_records").over(before))
+    padded = F.concat(F.array_repeat(F.lit(0).cast("long"), days_before - F.size("counts")), F.col("counts"))
+    middle = (padded[(days_before - 1) // 2] + padded[days_before // 2]) / 2
+    return (
+        late.withColumn("counts", counts)
+        .where(F.date_sub("day", days_before) >= F.lit(first_day))
+        .select("loc_stanox", "day", "late_records", middle.alias("usual_late"))
+        .where((F.col("late_records") >= least) & (F.col("late_records") > factor * F.col("usual_late")))
+    )
+
+
 # Reference SQL (DuckDB) over ``movements`` and ``operating_companies``.
 _FACT_CTE = """
 WITH fact AS (
@@ -253,3 +294,21 @@ SELECT strftime(timezone('UTC', actual_timestamp_utc), '%H:00:00') AS actual_hou
 FROM fact WHERE variation_status = 'LATE' AND actual_timestamp_utc IS NOT NULL
 GROUP BY 1
 """
+
+PUNCTUALITY_CUBE_SQL = _FACT_CTE + """
+, f AS (SELECT company_name, CAST(timezone('UTC', actual_timestamp_utc) AS DATE) AS actual_date, variation_status FROM fact)
+SELECT company_name, actual_date, variation_status, grouping(company_name) = 1 AS all_companies,
+       grouping(actual_date) = 1 AS all_days, grouping(variation_status) = 1 AS all_statuses, count(*) AS records
+FROM f GROUP BY CUBE (company_name, actual_date, variation_status)
+"""
+
+UNUSUAL_LATE_DAYS_SQL = """
+WITH m AS (SELECT loc_stanox, variation_status, CAST(timezone('UTC', actual_timestamp) AS DATE) AS day FROM movements),
+late AS (SELECT loc_stanox, day, count(*) AS n FROM m WHERE variation_status = 'LATE' AND loc_stanox IS NOT NULL AND day IS NOT NULL GROUP BY ALL),
+history AS (
+  SELECT l.loc_stanox, l.day, l.n, coalesce(b.n, 0) AS before
+  FROM late l CROSS JOIN range(1, 15) d(back) LEFT JOIN late b ON b.loc_stanox = l.loc_stanox AND b.day = l.day - CAST(back AS INTEGER)
+  WHERE l.n >= 5 AND l.day - 14 >= (SELECT min(day) FROM m)
+)
+SELECT loc_stanox, day, n AS late_records, median(before) AS usual_late FROM history GROUP BY ALL HAVING n > 3 * median(before)
+"""

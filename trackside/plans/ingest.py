@@ -276,6 +276,17 @@ def ingest_day(
     return backfill_days(spark, source, landing_root, table_path, day, day, parallelism=1)
 
 
+def reload_days(spark: SparkSession, source: DataFrame, landing_root: str, table_path: str, days: list[dt.date]) -> None:
+    """Ingest the given days again, which needn't follow each other; days without source rows stay as they are."""
+    if not days:
+        return
+    rows = source.where(utc_date("actual_timestamp").isin(days))
+    counts = {r["day"]: int(r["source_rows"]) for r in day_row_counts(rows, min(days), max(days)).collect()}
+    if counts:
+        _land_days(spark, rows, landing_root, counts, DEFAULT_LANDING_PARALLELISM, LANDING_ROWS_PER_FILE)
+        load_in_groups(spark, landing_root, table_path, sorted(counts))
+
+
 def load_landing_day(spark: SparkSession, landing_root: str, table_path: str, day: dt.date | str) -> DataFrame:
     """Triggered load of one landed day into its table partition.
 
@@ -333,6 +344,7 @@ __all__ = [
     "extract_day",
     "ingest_day",
     "load_landing_day",
+    "reload_days",
     "skip_empty_days",
 ]
 

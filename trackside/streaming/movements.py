@@ -80,6 +80,17 @@ def quality_counts(stream: DataFrame) -> DataFrame:
     return quality.value_check_counts(models.stage_movements(stream))
 
 
+BOARD = (
+    "actual_timestamp", "event_type", "loc_stanox", "variation_status", "timetable_variation", "next_report_stanox", "train_terminated"
+)
+
+
+def train_board(stream: DataFrame) -> DataFrame:
+    """Each train's latest report so far, by its own time and whatever the order of arrival."""
+    reports = stream.where("train_id IS NOT NULL AND actual_timestamp IS NOT NULL")
+    return reports.groupBy("train_id").agg(F.max(F.struct(*BOARD)).alias("latest"))
+
+
 def newest_event(stream: DataFrame) -> DataFrame:
     """Running newest actual_timestamp of the stream."""
     return stream.agg(F.max("actual_timestamp").alias("max_event_time"))
@@ -243,6 +254,11 @@ def read_never_late_or_off_route(spark: SparkSession, path: str) -> DataFrame:
     return pairs.where(F.col("bad_records") == 0).select("train_guid", "company_name")
 
 
+def read_train_board(spark: SparkSession, path: str) -> DataFrame:
+    """Where each train was last reported, how late it was and where it is expected next."""
+    return current(spark, path, ["train_id"]).select("train_id", *[F.col(f"latest.{name}").alias(name) for name in BOARD])
+
+
 def read_quality_counts(spark: SparkSession, path: str) -> DataFrame:
     return quality.value_check_rows(current(spark, path, []))
 
