@@ -11,6 +11,7 @@ are tokenised, so nothing is shuffled and no histogram outgrows a task.
 from __future__ import annotations
 
 import os
+import unicodedata
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations_with_replacement
@@ -31,13 +32,13 @@ STEP = 64
 #: Longest combination that fills a window.
 DEPTH = 3
 #: Documents are packed together once they have so many tokens.
-BLOCK_TOKENS = 1 << 21
+BLOCK_TOKENS = 1 << 20
 #: A free place of fewer tokens is padded rather than filled with a piece of a document.
 LEAST_PIECE = 16
 #: Documents tokenised at a time.
-SLICE_ROWS = 1000
+SLICE_ROWS = 500
 #: Distinct words whose tokens a task remembers.
-KNOWN_WORDS = 1 << 19
+KNOWN_WORDS = 1 << 16
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, `offset` long"
 )
@@ -77,9 +78,22 @@ def non_negative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return x
 
 
-def pack_lengths(lengths: np.ndarray, shapes: np.ndarray, window: int = WINDOW) -> list[list[tuple[int, int, int]]]:
+def copy_numbers(names: np.ndarray) -> np.ndarray:
+    """How many equal names come before each."""
+    order = np.argsort(names, kind="stable")
+    new = np.append(True, names[order[1:]] != names[order[:-1]])[: len(names)]
+    starts = np.flatnonzero(new)
+    copies = np.empty(len(names), np.int64)
+    copies[order] = np.arange(len(names)) - np.repeat(starts, np.diff(np.append(starts, len(names))))
+    return copies
+
+
+def pack_lengths(
+    lengths: np.ndarray, shapes: np.ndarray, window: int = WINDOW, copies: np.ndarray | None = None
+) -> list[list[tuple[int, int, int]]]:
     """Sequences as lists of (document, first token, tokens), which together hold each token of each document once.
 
+    ``copies`` numbers the copies of a document, which then lie apart as far as others have their length.
     All sequences have at most ``window`` tokens. The last ones, which would
     stay nearly empty, have as many tokens as a power of two.
     """
@@ -89,8 +103,9 @@ def pack_lengths(lengths: np.ndarray, shapes: np.ndarray, window: int = WINDOW)
     rest = lengths % window
     units = shapes.shape[0]
     step = window // units
-    by_length = np.argsort(rest, kind="stable")[np.count_nonzero(rest == 0) :]
-    unit = -(-rest[by_length] // step)
+    unit = -(-rest // step)
+    by_length = np.lexsort((rest if copies is None else copies, unit))[np.count_nonzero(rest == 0) :]
+    unit = unit[by_length]
     bins = [list(x) for x in np.split(by_length, np.searchsorted(unit, np.arange(2, units + 1)))]
     histogram = np.array([len(b) for b in bins], dtype=np.float64)
     repeats = np.rint(non_negative_least_squares(shapes, histogram)).astype(int)
@@ -147,10 +162,20 @@ class WordTokenizer:
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._known: dict[str, bytes] = {}
+        self._alone: dict[str, bool] = {}
         vocabulary = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
         self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
+    def _ends_alone(self, letter: str) -> bool:
+        """Whether a letter or digit is still one at its end once the tokenizer has normalised it, so that no sign joins it."""
+        found = self._alone.get(letter)
+        if found is None:
+            normalizer = self._tokenizer.normalizer
+            plain = normalizer.normalize_str(letter) if normalizer and letter.isalnum() else letter
+            found = self._alone[letter] = unicodedata.category(plain[-1:] or " ")[0] in "LN"
+        return found
+
     def _encode(self, parts: list[str]) -> None:
         """Learn the tokens of parts. Those of letters only are one word each, so the word ends tell them apart."""
         words = [part for part in parts if part.isalpha()]
@@ -170,7 +195,7 @@ class WordTokenizer:
     def _learn(self, words: list[str]) -> None:
         """Learn the tokens of words that are not known."""
         heads = [word.rstrip(".,") for word in words]
-        heads = [head if head[-1:].isalnum() else word for word, head in zip(words, heads, strict=True)]
+        heads = [head if self._ends_alone(head[-1:]) else word for word, head in zip(words, heads, strict=True)]
         tails = [word[len(head) :] for word, head in zip(words, heads, strict=True)]
         self._encode([part for part in {*heads, *tails} if part not in self._known])
         for word, head, tail in zip(words, heads, tails, strict=True):
@@ -212,7 +237,7 @@ def _pack_batches(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id
         lengths = np.concatenate([n for _, n in parts])
         first = np.cumsum(lengths) - lengths
         doc_ids = pa.concat_arrays(names)
-        sequences = pack_lengths(lengths, shapes)
+        sequences = pack_lengths(lengths, shapes, copies=copy_numbers(doc_ids.fill_null(-1).to_numpy()))
         rows = np.array(
             [(d, at, n, sequence_id + i) for i, sequence in enumerate(sequences) for d, at, n in sequence], dtype=np.int64
         ).reshape(-1, 4)
