@@ -317,7 +317,9 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     equal = stored(
         worded.select("doc_id", "digest").distinct().join(heads, "digest").select("doc_id", "head"), "equal"
     )
-    distinct = worded.join(equal.where("doc_id = head"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    distinct = stored(
+        worded.join(equal.where("doc_id = head"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).drop("has_words", "digest"), "distinct"
+    )
     buckets = stored(shared_buckets(distinct), "buckets")
     pairs = stored(candidate_pairs(distinct, buckets), "pairs")
 
