@@ -21,8 +21,8 @@ from trackside.llm.vectors import search_tiles, usable_vectors
 TREES = 48
 BITS = 32
 #: Share of a shard's rows that a query collects at least. Vectors whose nearest neighbours are hardly nearer than
-#: chance, the hardest case, need about a third for a recall of 0.9; clustered ones need far fewer.
-SHARE = 0.33
+#: chance, the hardest case, need nearly half for a recall of 0.9; clustered ones need far fewer.
+SHARE = 0.45
 SHARD_ROWS = 8192
 
 
