@@ -111,6 +111,9 @@ LICENSES = {
     "openrail": ("(open ?rail( m)?|responsible ai license)", "openrail"),
 }
 
+#: Names that mean other things too, so that "under" before them needs a word about licensing.
+AMBIGUOUS = {"mit", "isc", "bsd", "x11", "zlib", "libpng", "ncsa", "openrail"}
+
 #: What stands around a licence's name, in order of priority, and the score of such a match.
 CONTEXTS = (
     (r"spdx license identifier {spdx}( only| or later)?", "spdx", 1.0),
@@ -164,6 +167,8 @@ def signature_rules() -> list[dict]:
     for priority, (context, key, score) in enumerate(CONTEXTS):
         for label, (name, spdx) in LICENSES.items():
             pattern = context.format(name=name, spdx=spdx)
+            if label in AMBIGUOUS and pattern.startswith("under "):
+                pattern = f"under (the )?(terms of (the )?)?({name}) licen[sc]e"
             rules.append({"label": label, "pattern": f" {pattern}(?= )", "key": key, "priority": priority, "score": score})
     for label, pattern, key in SENTENCES:
         rules.append({"label": label, "pattern": f" {pattern}(?= )", "key": key, "priority": len(CONTEXTS), "score": 0.95})
@@ -178,27 +183,31 @@ def _places(words: F.Column, phrase: str, label: str) -> F.Column:
     """First word, and label, of every place where the phrase's words follow each other; ``words`` has a space around each."""
     parts = F.split(words, f" {phrase}(?= )")
     length = len(phrase.split())
+    start = F.struct(F.lit(0).alias("before"), F.array().cast("array<struct<at: long, label: string>>").alias("places"))
 
-    def place(_: F.Column, i: F.Column) -> F.Column:
-        # A space precedes each word of a part, so the spaces before the i-th phrase count the words between phrases.
-        between = F.aggregate(F.slice(parts, F.lit(1), i + 1), F.lit(0), lambda n, part: n + _spaces(part))
-        return F.struct((between + i * length).cast("long").alias("at"), F.lit(label).alias("label"))
+    def add(state: F.Column, part: F.Column) -> F.Column:
+        # A space precedes each word of a part, so its spaces count the words between phrases.
+        at = state["before"] + _spaces(part)
+        place = F.struct(at.cast("long").alias("at"), F.lit(label).alias("label"))
+        return F.struct((at + length).alias("before"), F.concat(state["places"], F.array(place)).alias("places"))
 
-    return F.transform(F.slice(parts, F.lit(1), F.size(parts) - 1), place)
+    return F.aggregate(F.slice(parts, F.lit(1), F.size(parts) - 1), start, add, lambda state: state["places"])
 
 
 def _matches(words: F.Column, rules: F.Column) -> F.Column:
     """Start, end, priority, label and score of all matches of the rules whose key word occurs."""
 
     def of_rule(rule: F.Column) -> F.Column:
-        texts = F.regexp_extract_all(words, rule["pattern"], F.lit(0))
+        between = F.split(words, rule["pattern"])
+        texts = F.when(F.size(between) > 1, F.regexp_extract_all(words, rule["pattern"], F.lit(0))).otherwise(F.array().cast("array<string>"))
         start = F.struct(F.lit(1).alias("next"), F.array().cast("array<int>").alias("at"))
 
-        def find(state: F.Column, text: F.Column) -> F.Column:
-            at = F.position(text, words, state["next"])
-            return F.struct((at + F.length(text)).alias("next"), F.concat(state["at"], F.array(at)).alias("at"))
+        def find(state: F.Column, pair: F.Column) -> F.Column:
+            at = state["next"] + F.length(pair["before"])
+            return F.struct((at + F.length(pair["text"])).alias("next"), F.concat(state["at"], F.array(at)).alias("at"))
 
-        places = F.aggregate(texts, start, find, lambda state: state["at"])
+        pairs = F.zip_with(texts, F.slice(between, F.lit(1), F.size(texts)), lambda text, before: F.struct(text.alias("text"), before.alias("before")))
+        places = F.aggregate(pairs, start, find, lambda state: state["at"])
         return F.zip_with(
             places,
             texts,
@@ -212,13 +221,26 @@ def _matches(words: F.Column, rules: F.Column) -> F.Column:
 
 
 def _uncovered(matches: F.Column) -> F.Column:
-    """The matches that lie in no longer match, nor in an equally long one of an earlier rule."""
+    """The matches that lie in no longer match, nor in an equally long one of an earlier rule.
 
-    def covers(a: F.Column, b: F.Column) -> F.Column:
-        longer = (a["end"] - a["start"]) > (b["end"] - b["start"])
-        return (a["start"] <= b["start"]) & (a["end"] >= b["end"]) & (longer | (a["priority"] < b["priority"]))
+    From left to right, and longer ones first, a match is covered if an earlier one reaches as far.
+    """
+    ordered = F.array_sort(
+        F.transform(matches, lambda m: F.struct(m["start"].alias("start"), (-m["end"]).alias("back"), m["priority"].alias("priority"), m["label"].alias("label"), m["score"].alias("score")))
+    )
+    kind = "start: int, back: int, priority: int, label: string, score: double"
+    start = F.struct(F.lit(0).alias("reached"), F.array().cast(f"array<struct<{kind}>>").alias("kept"))
+
+    def sweep(state: F.Column, match: F.Column) -> F.Column:
+        last = F.get(state["kept"], F.size(state["kept"]) - 1)
+        same = (match["start"] == last["start"]) & (match["back"] == last["back"]) & (match["priority"] == last["priority"])
+        keep = (-match["back"] > state["reached"]) | F.coalesce(same, F.lit(False))
+        return F.struct(
+            F.greatest(state["reached"], -match["back"]).alias("reached"),
+            F.when(keep, F.concat(state["kept"], F.array(match))).otherwise(state["kept"]).alias("kept"),
+        )
 
-    return F.filter(matches, lambda b: ~F.exists(matches, lambda a: covers(a, b)))
+    return F.aggregate(ordered, start, sweep, lambda state: state["kept"])
 
 
 def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
