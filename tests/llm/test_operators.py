@@ -3,8 +3,11 @@
 import collections
 import math
 import random
+import time
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -269,6 +272,12 @@ def test_licences_by_short_names_and_by_their_own_sentences(spark):
         "modify it under the terms of the GNU General Public License as published by the Free Software Foundation, "
         "either version 2 of the License, or any later version": "gpl-2",
         "Permission to enter the public library": "",
+        # No word about licensing beside a name that means other things too.
+        "It runs under X11 and under BSD.": "",
+        "He studied under MIT professors.": "",
+        "Use it under the BSD licence": "bsd",
+        # The same words first as the beginning of a longer one.
+        "under the gplx or under the gpl": "gpl",
     }
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r.labels for r in license_scan.scan_licenses(docs).collect()}
@@ -307,7 +316,7 @@ def test_url_model_learns_from_labels(spark):
         path = "".join(rng.choices("0123456789" if bad else "abcdef", k=12))
         rows.append((f"http://site{i}.test/{path}", float(bad) if i < 400 else None, bad))
     urls = spark.createDataFrame(rows, "url string, label double, truth int")
-    urls = urls.withColumns({"host": url_filter.url_host(F.col("url")), "path": url_filter.url_path(F.col("url"))})
+    urls = urls.withColumns({"host": url_filter.url_host(F.col("url")), "path": url_filter.url_path(F.col("url")), "rule": F.lit(None).cast("string")})
     held_out = url_filter.block_chance(urls).where("label IS NULL")
     assert held_out.where("(chance > 0.5) = (truth = 1)").count() >= 190
 
@@ -345,3 +354,60 @@ def test_pieces_hold_every_token_once_with_little_padding(spark, tokenizer):
     used = got.groupby("sequence_id").length.sum()
     padding = sum(4096 - n for n in used if n & (n - 1))
     assert used.max() <= 4096 and padding < 0.01 * used.sum()
+
+
+def test_every_letter_before_a_sign_keeps_its_tokens(tokenizer):
+    from tokenizers import Tokenizer
+
+    letters = [chr(i) for i in range(33, 0x20000) if chr(i).isalnum()]
+    words = [f"a{letter}{sign}" for letter in letters for sign in (".", ",")]
+    plain = Tokenizer.from_file(tokenizer).encode_batch_fast(words, add_special_tokens=False)
+    ids, counts = packing.WordTokenizer(Path(tokenizer).read_text(encoding="utf-8"))(pa.array(words))
+    assert counts.tolist() == [len(p.ids) for p in plain]
+    assert ids.tolist() == [i for p in plain for i in p.ids]
+
+
+def test_copies_of_a_document_are_packed_apart(spark, tokenizer):
+    rng = random.Random(10)
+    rows = [(i, some_words(rng, rng.choice([100, 200, 300, 900]))) for i in range(400)]
+    copied = spark.createDataFrame([row for row in rows for _ in range(3)], "doc_id long, text string").coalesce(1)
+    pieces = packing.pack(copied, tokenizer).toPandas()
+    starts = pieces[pieces.start == 0]
+    assert len(starts) == 1200
+    assert starts.duplicated(["sequence_id", "doc_id"]).sum() <= 2
+
+
+def test_many_licence_statements_in_one_text_take_little_time(spark):
+    text = "under the mit license, licensed under the GPLv3. " * 2000
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    started = time.monotonic()
+    (row,) = license_scan.scan_licenses(docs).collect()
+    assert (row.n_base, row.first_word, row.last_word, row.labels) == (2000, 0, 8 * 1999, "gpl-3,mit")
+    assert time.monotonic() - started < 15
+
+
+def test_a_suffix_with_labels_of_one_kind_decides_nothing(spark):
+    rng = random.Random(13)
+    rows = []
+    for i in range(900):
+        letters, digits = ("".join(rng.choices(of, k=8)) for of in ("abcdefgh", "01234567"))
+        rows.append((i, f"http://{(f'bads.com/de/{digits}', f'good.org/fr/{letters}', f'{letters[:4]}.com/en/{letters}')[i % 3]}"))
+    urls = spark.createDataFrame(rows, "page_id long, url string")
+    got = url_filter.judge_urls(urls, {"bads.com/de/": "block", "good.org/fr/": "allow"})
+    # All labelled .com pages are blocked, but these look like the allowed ones in all else.
+    assert got.where("rule IS NULL AND verdict = 'allow'").count() > 250
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_forest_finds_nine_of_ten_neighbours_of_stored_embeddings(spark, data_dir, folder):
+    table = spark.read.parquet(f"{data_dir}/{folder}/embeddings.parquet")
+    got = prefix_forest.nearest_neighbours(table, F.col("vec_id") % 5 == 0, 5).toPandas()
+    rows = table.where("embedding IS NOT NULL").orderBy("vec_id").toPandas()
+    values = np.array(rows.embedding.tolist(), dtype=np.float64)
+    unit = values / np.linalg.norm(values, axis=1)[:, None]
+    want = set()
+    for i in np.flatnonzero(rows.vec_id % 5 == 0):
+        near = unit @ unit[i]
+        near[i] = -2
+        want |= {(rows.vec_id[i], rows.vec_id[j]) for j in np.argsort(-near, kind="stable")[:5]}
+    assert len(want & set(zip(got.query_id, got.vec_id))) >= 0.9 * len(want)

@@ -76,8 +76,10 @@ def lexical_features(urls: DataFrame) -> DataFrame:
 
 
 def block_chance(urls: DataFrame, sample: int = SAMPLE, seed: int = 0) -> DataFrame:
-    """Adds ``chance`` to block to rows of ``url``, ``host``, ``path`` and ``label`` (1 block, 0 allow, null unknown).
+    """Adds ``chance`` to block to rows of ``url``, ``host``, ``path``, ``rule`` and ``label`` (1 block, 0 allow, null unknown).
 
+    The labels of each rule weigh the same in all. A host suffix speaks for or
+    against a URL only if it has labels of both kinds.
     The rows with a label train the model; about ``sample`` of them, drawn by a
     hash of the URL, grow the trees. If all labels are equal, that is the chance
     for all, and 0 if there are none.
@@ -90,15 +92,19 @@ def block_chance(urls: DataFrame, sample: int = SAMPLE, seed: int = 0) -> DataFr
     rates = stored(
         rows.where("label IS NOT NULL")
         .groupBy("suffix")
-        .agg(((F.sum("label") + 10 * mean) / (F.count("*") + 10)).alias("suffix_rate")),
+        .agg(((F.sum("label") + 10 * mean) / (F.count("*") + 10)).alias("suffix_rate"), F.avg("label").alias("blocked"))
+        .where("blocked > 0 AND blocked < 1")
+        .drop("blocked"),
         "suffixes",
     )
     described = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
         rows.join(rates, "suffix", "left").fillna({"suffix_rate": mean})
     )
     drawn = F.pmod(F.xxhash64("url", F.lit(seed)), F.lit(1 << 20)) < int(min(1.0, sample / counts[0]) * (1 << 20))
-    examples = stored(described.where(F.col("label").isNotNull() & drawn).select("features", "label").coalesce(4), "examples")
-    trees = GBTClassifier(labelCol="label", maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=seed)
+    drawn = stored(described.where(F.col("label").isNotNull() & drawn).select("features", "label", "rule").coalesce(4), "examples")
+    weights = drawn.groupBy("rule").agg((1000 / F.count("*")).alias("weight")).withColumnRenamed("rule", "name")
+    examples = drawn.join(weights, F.col("rule").eqNullSafe(F.col("name"))).select("features", "label", "weight")
+    trees = GBTClassifier(labelCol="label", weightCol="weight", maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=seed)
     return trees.fit(examples).transform(described).withColumn("chance", vector_to_array("probability")[1])
 
 
