@@ -15,7 +15,8 @@ Documents with equal sets of shingles are one document from the start.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -112,8 +113,35 @@ def _signature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         )
 
 
-def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+#: Bits that a filter of numbers has, as a power of two; 2 ** 26 take 8 MB.
+FILTER_BITS = 26
+
+
+def number_filter(numbers: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """A test for the whole numbers of a one-column table, which also lets a few others pass.
+
+    It has a fixed size, so it can go to every task however many numbers there
+    are, and keeps most rows that a join would drop out of its shuffle.
+    """
+    bit = F.pmod(F.col(numbers.columns[0]), F.lit(1 << FILTER_BITS))
+    pages = numbers.groupBy(F.floor(bit / 32768).alias("page")).agg(F.bitmap_construct_agg(bit % 32768).alias("bits"))
+    bits = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
+    for page, found in pages.collect():
+        bits[4096 * page : 4096 * (page + 1)] = np.frombuffer(found, np.uint8)
+    shared = numbers.sparkSession.sparkContext.broadcast(bits)
+
+    def passes(values: np.ndarray) -> np.ndarray:
+        at = values.astype(np.int64) & ((1 << FILTER_BITS) - 1)
+        return shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1 > 0
+
+    return passes
+
+
+def _shingle_sets(batches: Iterator[pa.RecordBatch], needed: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        batch = batch.filter(pa.array(needed(batch.column(0).to_numpy())))
+        if not len(batch):
+            continue
         runs, owner = shingles(*hashed_words(batch.column(1)), SHINGLE_WORDS)
         runs = (runs >> np.uint64(32)).astype(np.uint32).view(np.int32)
         sets = np.split(runs, np.searchsorted(owner, np.arange(1, len(batch))))
@@ -139,6 +167,21 @@ def _members(signatures: DataFrame) -> DataFrame:
     )
 
 
+def bucket_members(signatures: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The members of the shared buckets: ``key``, ``doc_id`` and the bucket's ``first``, ``last`` and ``size``."""
+    shared = number_filter(buckets.select("key"))
+
+    def in_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(1).flatten().to_numpy()
+            at = np.flatnonzero(shared(keys))
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at // BANDS)), pa.array(keys[at])], names=["doc_id", "key"])
+
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(16)).cast("int").alias("part")
+    members = signatures.select("doc_id", "bands").mapInArrow(in_shared, "doc_id long, key long").select("*", part)
+    return members.join(_in_parts(buckets), ["key", "part"]).drop("part")
+
+
 def shared_buckets(signatures: DataFrame) -> DataFrame:
     """The buckets of several documents: ``key``, ``size``, two members ``first`` and ``last``, and the ``parts`` in use.
 
@@ -161,14 +204,12 @@ def shared_buckets(signatures: DataFrame) -> DataFrame:
 
 def _in_parts(buckets: DataFrame) -> DataFrame:
     part = F.expr("explode(filter(sequence(0, 15), i -> getbit(parts, i) = 1))").alias("part")
-    return buckets.select("key", "first", "last", part)
+    return buckets.select("key", "first", "last", "size", part)
 
 
-def candidate_pairs(signatures: DataFrame, buckets: DataFrame) -> DataFrame:
+def candidate_pairs(signatures: DataFrame, members: DataFrame) -> DataFrame:
     """Distinct pairs ``a`` > ``b`` of a bucket's member and one of its drawn two that may be similar enough, with ``agreement``."""
-    met = _members(signatures).join(_in_parts(buckets), ["key", "part"]).select(
-        F.col("doc_id").alias("x"), F.explode(F.array("first", "last")).alias("y")
-    )
+    met = members.select(F.col("doc_id").alias("x"), F.explode(F.array("first", "last")).alias("y"))
     pairs = met.where("x != y").select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
     sketches = signatures.select("doc_id", "sketch")
     error = (SIMILARITY * (1 - SIMILARITY) / (BANDS * ROWS)) ** 0.5
@@ -182,8 +223,8 @@ def candidate_pairs(signatures: DataFrame, buckets: DataFrame) -> DataFrame:
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs whose word shingles have a Jaccard similarity of at least 0.8."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = texts.join(needed, "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id long, runs array<int>")
+    needed = number_filter(pairs.select(F.explode(F.array("a", "b"))))
+    sets = texts.mapInArrow(partial(_shingle_sets, needed=needed), "doc_id long, runs array<int>")
     shared = F.size(F.array_intersect("runs_a", "runs_b"))
     return (
         pairs.select("a", "b")
@@ -220,16 +261,14 @@ def _links_in_block(block: pa.Table) -> pa.Table:
     return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
 
 
-def links_between_classes(signatures: DataFrame, buckets: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame | None:
+def links_between_classes(members: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame | None:
     """Similar pairs among the members of a bucket that are in different ``classes``, enough to join these; None if no bucket has such.
 
     In each bucket the members outside its largest class are compared with all
     others, in blocks of about ``BLOCK`` from either side.
     """
-    crowded = _in_parts(buckets.where("size > 3")).select("key", "part")
     members = stored(
-        _members(signatures)
-        .join(crowded, ["key", "part"])
+        members.where("size > 3")
         .join(classes, "doc_id", "left")
         .select("key", "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")),
         "members",
@@ -255,9 +294,8 @@ def links_between_classes(signatures: DataFrame, buckets: DataFrame, classes: Da
                least(o, 1 + pmod(xxhash64(doc_id), outers)) AS one, greatest(o, 1 + pmod(xxhash64(doc_id), outers)) AS two))))
     """)
     placed = stored(members.join(mixed, "key").select("key", "doc_id", "class_id", F.explode(blocks).alias("block")), "placed")
-    sets = texts.join(placed.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
-        _shingle_sets, "doc_id long, runs array<int>"
-    )
+    needed = number_filter(placed.select("doc_id"))
+    sets = texts.mapInArrow(partial(_shingle_sets, needed=needed), "doc_id long, runs array<int>")
     return stored(
         placed.join(sets, "doc_id").groupBy("key", "block").applyInArrow(_links_in_block, "a long, b long").distinct(),
         "similar",
@@ -320,8 +358,8 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     distinct = stored(
         worded.join(equal.where("doc_id = head"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).drop("has_words", "digest"), "distinct"
     )
-    buckets = stored(shared_buckets(distinct), "buckets")
-    pairs = stored(candidate_pairs(distinct, buckets), "pairs")
+    members = stored(bucket_members(distinct, stored(shared_buckets(distinct), "buckets")), "bucket-members")
+    pairs = stored(candidate_pairs(distinct, members), "pairs")
 
     # The likeliest pair of each document first: most others then lie within one class and need no comparison.
     likeliest = pairs.groupBy("a").agg(F.max_by("b", "agreement").alias("b"))
@@ -337,7 +375,7 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     more = stored(similar_pairs(stored(apart, "apart"), texts), "similar")
     links = links.union(more).union(equal.where("doc_id != head"))
     classes = components(links)
-    between = links_between_classes(distinct, buckets, classes, texts)
+    between = links_between_classes(members, classes, texts)
     if between is not None and not between.isEmpty():
         classes = components(links.union(between))
     return signatures.select("doc_id").join(classes, "doc_id", "left").select(
@@ -351,9 +389,18 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     Columns stay as they are. Repeated rows of the remaining document are
     dropped too; rows with a null id stay.
     """
-    rows = near_duplicate_classes(docs, doc_id, text).where("doc_id = class_id")
-    kept = stored(rows.groupBy("doc_id").agg(F.count("*").alias("rows")), "kept").toDF("_kept_id", "_rows")
-    found = docs.join(kept, F.col(doc_id).cast("long") == F.col("_kept_id"))
+    counts = near_duplicate_classes(docs, doc_id, text).groupBy("doc_id").agg(F.count("*").alias("_rows"), F.min("class_id").alias("class_id"))
+    counts = stored(counts, "decisions").withColumnRenamed("doc_id", "_kept_id")
+    # Most documents stay as they are and need no join; the filter tells those that may go or are repeated.
+    unsure = number_filter(counts.where("_kept_id != class_id OR _rows > 1").select("_kept_id"))
+
+    def may_go(ids: pa.Array) -> pa.Array:
+        return pa.array(unsure(ids.fill_null(0).to_numpy()))
+
+    ids = F.col(doc_id).cast("long")
+    maybe = ids.isNotNull() & F.arrow_udf(may_go, "boolean")(ids)
+    kept = counts.where("_kept_id = class_id").select("_kept_id", "_rows")
+    found = docs.where(maybe).join(kept, ids == F.col("_kept_id"))
     once = found.where("_rows = 1").select(docs["*"])
     repeated = found.where("_rows > 1").dropDuplicates(["_kept_id"]).select(docs["*"])
-    return once.union(repeated).union(docs.where(F.col(doc_id).isNull()))
+    return docs.where(~maybe).union(once).union(repeated)
