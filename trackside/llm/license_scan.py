@@ -198,24 +198,27 @@ def _matches(words: F.Column, rules: F.Column) -> F.Column:
     """Start, end, priority, label and score of all matches of the rules whose key word occurs."""
 
     def of_rule(rule: F.Column) -> F.Column:
-        between = F.split(words, rule["pattern"])
-        texts = F.when(F.size(between) > 1, F.regexp_extract_all(words, rule["pattern"], F.lit(0))).otherwise(F.array().cast("array<string>"))
         start = F.struct(F.lit(1).alias("next"), F.array().cast("array<int>").alias("at"))
 
         def find(state: F.Column, pair: F.Column) -> F.Column:
             at = state["next"] + F.length(pair["before"])
             return F.struct((at + F.length(pair["text"])).alias("next"), F.concat(state["at"], F.array(at)).alias("at"))
 
-        pairs = F.zip_with(texts, F.slice(between, F.lit(1), F.size(texts)), lambda text, before: F.struct(text.alias("text"), before.alias("before")))
-        places = F.aggregate(pairs, start, find, lambda state: state["at"])
-        return F.zip_with(
-            places,
-            texts,
-            lambda at, text: F.struct(
+        def located(texts: F.Column) -> F.Column:
+            between = F.slice(F.split(words, rule["pattern"]), F.lit(1), F.size(texts))
+            pairs = F.zip_with(texts, between, lambda text, before: F.struct(text.alias("text"), before.alias("before")))
+            places = F.aggregate(pairs, start, find, lambda state: state["at"])
+            return F.zip_with(places, texts, match)
+
+        def match(at: F.Column, text: F.Column) -> F.Column:
+            return F.struct(
                 at.alias("start"), (at + F.length(text)).alias("end"), rule["priority"].alias("priority"),
                 rule["label"].alias("label"), rule["score"].alias("score"),
-            ),
-        )
+            )
+
+        # One array in another, so that the texts are searched once; most rules find none and stop there.
+        found = F.filter(F.array(F.regexp_extract_all(words, rule["pattern"], F.lit(0))), lambda texts: F.size(texts) > 0)
+        return F.flatten(F.transform(found, located))
 
     return F.flatten(F.transform(F.filter(rules, lambda rule: F.contains(words, rule["key"])), of_rule))
 
