@@ -109,10 +109,10 @@ def _merged_runs(table: pa.Table, min_documents: int) -> pa.Table:
     for start, end in zip([0, *ends[:-1]], ends, strict=True):
         run = postings.slice(start, end - start)
         run = run.filter(pc.is_in(run["terms"], kept))
-        runs.append(zip(*(column.to_pylist() for column in run.columns), strict=True))
+        runs.append(zip(*(run[name].to_numpy().tolist() for name in ("terms", "sources", "counts")), strict=True))
     for term, same_term in groupby(merge(*runs), itemgetter(0)):
         found = Counter()
-        for _, source, count, _ in same_term:
+        for _, source, count in same_term:
             found[source] += count
         total = found.total()
         rows += [(term, source, count, total, i == 0) for i, (source, count) in enumerate(found.items())]
