@@ -150,3 +150,28 @@ def test_board_shows_the_latest_report_whatever_the_order_of_arrival(spark, scra
             run(live.start_changelog(live.train_board(stream), f"{folder}/log", f"{folder}/ck", keys=["train_id"], snapshot_every=1))
         boards.append({r.train_id: (r.actual_timestamp.isoformat(), r.event_type, r.loc_stanox, r.variation_status) for r in live.read_train_board(spark, f"{folder}/log").collect()})
     assert boards[0] == boards[1] == {"T1": ("2024-01-16T10:00:00", None, None, None), "T3": ("2024-01-15T07:00:00", "ARRIVAL", "7", None)}
+
+
+def test_a_late_answer_withdraws_the_alert_of_an_overdue_train(spark, scratch):
+    def report(train, at, place, to=None, event="DEPARTURE"):
+        return movement(train_id=train, actual_timestamp=ts(f"2024-01-15 {at}"), loc_stanox=place, next_report_stanox=to, event_type=event)
+
+    batches = [
+        [report("A", "09:30:00", "1", "2"), report("B", "09:30:00", "1", "2"), report("C", "09:30:00", None, "2"), report("C", "09:30:00", None, "2")],
+        # A second too late for B, and of no known train.
+        [report("B", "10:30:01", "2", event=None), report(None, "09:40:00", "2"), report("D", "11:00:00", "3", "4"), report("E", "11:00:01", "3", "4")],
+        [report(None, "12:00:01", None), report("A", "10:30:00", "2", event="ARRIVAL")],
+    ]
+    alerts = []
+    for order in ([0, 1, 2], [2, 1, 0]):
+        folder = f"{scratch}/{order[0]}"
+        for i in order:
+            movements_df(spark, batches[i]).coalesce(1).write.mode("append").parquet(f"{folder}/source")
+            stream = live.movement_stream(spark, f"{folder}/source")
+            keys = ["train_id", "place", "hour"]
+            run(live.start_changelog(live.unanswered_departures(stream), f"{folder}/log", f"{folder}/ck", keys=keys, snapshot_every=1))
+            found = live.read_overdue_trains(spark, f"{folder}/log").collect()
+            alerts.append(sorted((r.train_id, r.departed_at.strftime("%H:%M:%S"), r.loc_stanox, r.next_report_stanox) for r in found))
+    late = [("B", "09:30:00", "1", "2"), ("C", "09:30:00", None, "2")]
+    assert alerts[1] == [("A", "09:30:00", "1", "2"), *late]
+    assert alerts[2] == alerts[5] == [*late, ("D", "11:00:00", "3", "4")]

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackside.operators import aggregates, filters
-from trackside.plans import columns, dashboard, ingest, models, quality, refresh, reports, runs, train_sketches
+from trackside.plans import cleaning, columns, dashboard, ingest, models, quality, refresh, reports, runs, train_sketches
+from trackside.plans import delay_chains as chains
 from trackside.session import configure, new_work_dir
 from trackside.sources import catalog, landing, landing_faults, tables
 from trackside.sources.tables import read_stored
@@ -234,6 +235,22 @@ def failed_landing_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing_faults.faulty_records(tables.read_parquet_table(spark, tables_dir, "landing_records"))
 
 
+def restore_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the movements table anew from all ``landing_records``; the records held back are stored beside it."""
+    configure(spark)
+    work = new_work_dir(spark, "restored")
+    records = tables.read_parquet_table(spark, tables_dir, "landing_records")
+    landing_faults.restore_table(records, f"{work}/movements", f"{work}/held-back")
+    return read_stored(spark, f"{work}/movements")
+
+
+def clean_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the mended movements, the rows that can't be mended apart, and return all of them."""
+    folder = new_work_dir(spark, "clean-movements")
+    cleaning.store_cleaned(read_movements(spark, tables_dir), folder)
+    return cleaning.read_cleaned(spark, folder)
+
+
 def duplicate_movement_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_movement_rows(read_movements(spark, tables_dir))
 
@@ -480,3 +497,7 @@ def forecast_arrival_delay(spark: SparkSession, tables_dir: str, since: dt.date
 
 def location_peak_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.location_peak_hours(read_movements(spark, tables_dir))
+
+
+def delay_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return chains.delay_chains(apply_corrections(spark, tables_dir))

@@ -91,6 +91,46 @@ def train_board(stream: DataFrame) -> DataFrame:
     return reports.groupBy("train_id").agg(F.max(F.struct(*BOARD)).alias("latest"))
 
 
+#: How long after a departure a train has to be reported at its next location, in minutes.
+OVERDUE_MINUTES = 60
+
+
+def unanswered_departures(stream: DataFrame) -> DataFrame:
+    """Per train, place and clock hour, the departures towards the place that no report there has answered yet.
+
+    A report answers departures of its own hour and the one before, so it
+    counts in both; a group's state holds the distinct times of one hour.
+    ``newest`` is the latest time among all reports of the group.
+    """
+    at = F.col("actual_timestamp")
+    hour = F.floor(F.unix_micros(at) / 3_600_000_000)
+    none = F.lit(None).cast("timestamp")
+
+    def role(place: str, hour, departed_at, reported_at):
+        return F.struct(F.col(place).alias("place"), hour.alias("hour"), departed_at.alias("departed_at"), reported_at.alias("reported_at"))
+
+    departs = (F.col("event_type") == "DEPARTURE") & F.col("next_report_stanox").isNotNull()
+    roles = F.array(
+        role("loc_stanox", hour, none, at),
+        role("loc_stanox", hour - 1, none, at),
+        F.when(departs, role("next_report_stanox", hour, at, none)),
+    )
+    departure = F.struct("role.departed_at", "loc_stanox")
+    groups = (
+        stream.where("actual_timestamp IS NOT NULL")
+        .select("train_id", "loc_stanox", F.explode(F.array_compact(roles)).alias("role"))
+        .groupBy("train_id", "role.place", "role.hour")
+        .agg(
+            F.collect_set(F.when(F.col("role.departed_at").isNotNull(), departure)).alias("departures"),
+            F.collect_set("role.reported_at").alias("reports"),
+            F.max(F.coalesce("role.departed_at", "role.reported_at")).alias("newest"),
+        )
+    )
+    open_ones = F.expr(f"""filter(departures, d -> train_id IS NOT NULL AND NOT exists(reports, r ->
+        r BETWEEN d.departed_at AND d.departed_at + INTERVAL {OVERDUE_MINUTES} MINUTES))""")
+    return groups.select("train_id", "place", "hour", open_ones.alias("unanswered"), "newest")
+
+
 def newest_event(stream: DataFrame) -> DataFrame:
     """Running newest actual_timestamp of the stream."""
     return stream.agg(F.max("actual_timestamp").alias("max_event_time"))
@@ -259,6 +299,16 @@ def read_train_board(spark: SparkSession, path: str) -> DataFrame:
     return current(spark, path, ["train_id"]).select("train_id", *[F.col(f"latest.{name}").alias(name) for name in BOARD])
 
 
+def read_overdue_trains(spark: SparkSession, path: str) -> DataFrame:
+    """Departures that no report at the next location has answered in time, as of the newest report of all."""
+    groups = current(spark, path, ["train_id", "place", "hour"])
+    newest = groups.agg(F.max("newest")).first()[0]
+    departures = groups.select("train_id", "place", F.explode("unanswered").alias("d"))
+    return departures.select("train_id", "d.departed_at", "d.loc_stanox", F.col("place").alias("next_report_stanox")).where(
+        F.col("departed_at") + F.expr(f"INTERVAL {OVERDUE_MINUTES} MINUTES") < F.lit(newest)
+    )
+
+
 def read_quality_counts(spark: SparkSession, path: str) -> DataFrame:
     return quality.value_check_rows(current(spark, path, []))
 
