@@ -288,11 +288,17 @@ def test_lines_go_by_the_share_of_their_own_host(spark):
     rows = [(i, f"menu\nstory {i}\n\nmenu", "a") for i in range(20)] + [(i, f"menu\nother {i}", "b") for i in range(20, 24)]
     # Copies of one page don't make its lines boilerplate.
     rows += [(i, "same page\nhere", "a") for i in range(30, 60)]
+    rows += [(i, f"menu\npair {i}", "c") for i in (60, 61)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     got = {r.doc_id: (r["_clean"], r["_n_dropped"]) for r in line_dedup.without_boilerplate(docs).collect()}
     assert got[3] == ("story 3\n", 2)
-    assert got[20] == ("menu\nother 20", 0)
+    assert got[20] == ("other 20", 1)
     assert got[40] == ("same page\nhere", 0)
+    assert got[60] == ("menu\npair 60", 0)
+    clashing = docs.selectExpr("*", "source AS _host", "1 AS _kept", "2 AS _boilerplate", "3 AS lines", "4 AS host", "5 AS _clean")
+    again = line_dedup.without_boilerplate(clashing)
+    assert again.columns == [*clashing.columns[:-1], "_clean", "_n_lines", "_n_dropped"]
+    assert {r.doc_id: (r["_clean"], r["_n_dropped"]) for r in again.collect()} == got
 
 
 def test_rules_decide_and_the_rest_is_judged_by_the_model(spark):

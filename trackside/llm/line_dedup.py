@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from trackside.llm.storage import stored
 
 RATIO = 0.1
-#: On hosts with few pages, a line has to be on so many pages all the same.
-MIN_PAGES = 5
+#: Pages that don't count among those that hold a line, so that one page or a pair of them is never emptied.
+FREE_PAGES = 2
 
 
 def _lines(text: F.Column) -> F.Column:
@@ -25,7 +25,7 @@ def _key(line: F.Column) -> F.Column:
     return F.xxhash64(F.trim(line))
 
 
-def boilerplate_lines(docs: DataFrame, host: str, text: str, ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, host: str, text: str, ratio: float = RATIO, free_pages: int = FREE_PAGES) -> DataFrame:
     """``host`` and ``lines``, the hashes of its boilerplate lines, for hosts that have any.
 
     A host has at most the mean number of lines of its pages divided by
@@ -47,34 +47,30 @@ def boilerplate_lines(docs: DataFrame, host: str, text: str, ratio: float = RATI
         pages.select("site", F.explode("lines").alias("line"))
         .groupBy("site", "line")
         .agg(F.count("*").alias("holding"))
-        .where(F.col("holding") >= min_pages)
+        .where(F.col("holding") > free_pages)
     )
-    common = stored(holding, "common-lines").join(totals, "site").where(F.col("holding") > ratio * F.col("pages"))
+    common = stored(holding, "common-lines").join(totals, "site").where(F.col("holding") - free_pages > ratio * F.col("pages"))
     return stored(common.groupBy("site").agg(F.collect_list("line").alias("lines")), "boilerplate").select(
         F.col("site.host").alias("host"), "lines"
     )
 
 
 def without_boilerplate(
-    docs: DataFrame, host: str = "source", text: str = "text", ratio: float = RATIO, min_pages: int = MIN_PAGES
+    docs: DataFrame, host: str = "source", text: str = "text", ratio: float = RATIO, free_pages: int = FREE_PAGES
 ) -> DataFrame:
     """The documents with ``_clean``, ``_n_lines`` and ``_n_dropped`` added; no document goes.
 
     A null host is a host of its own; a null text stays null and has no lines.
+    Columns of the input that have one of the added names are replaced.
     """
-    found = boilerplate_lines(docs, host, text, ratio, min_pages).toDF("_host", "_boilerplate")
-    lines = _lines(F.col(text))
+    found = boilerplate_lines(docs, host, text, ratio, free_pages).alias("_site")
+    docs = docs.drop(*[name for name in ("_clean", "_n_lines", "_n_dropped") if name not in (host, text)]).alias("_docs")
+    boilerplate, lines = F.col("_site.lines"), _lines(F.col(f"_docs.{text}"))
     kept = F.when(
-        F.col("_boilerplate").isNotNull(),
-        F.filter(lines, lambda line: ~F.array_contains("_boilerplate", _key(line))),
+        boilerplate.isNotNull(), F.filter(lines, lambda line: ~F.array_contains(boilerplate, _key(line)))
     ).otherwise(lines)
-    return (
-        docs.join(found, F.col(host).eqNullSafe(F.col("_host")), "left")
-        .withColumn("_kept", kept)
-        .select(
-            docs["*"],
-            F.array_join("_kept", "\n").alias("_clean"),
-            F.coalesce(F.size(lines), F.lit(0)).alias("_n_lines"),
-            F.coalesce(F.size(lines) - F.size("_kept"), F.lit(0)).alias("_n_dropped"),
-        )
+    cleaned = docs.join(found, F.col(f"_docs.{host}").eqNullSafe(F.col("_site.host")), "left").select(
+        "_docs.*", kept.alias("_clean"), F.coalesce(F.size(lines), F.lit(0)).alias("_n_lines")
     )
+    dropped = F.coalesce(F.col("_n_lines") - F.size("_clean"), F.lit(0))
+    return cleaned.withColumns({"_clean": F.array_join("_clean", "\n"), "_n_dropped": dropped})
