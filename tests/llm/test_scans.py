@@ -102,7 +102,7 @@ def test_divergence_equals_comparing_all_shares(docs, rows):
 def test_frequencies_are_the_same_from_many_small_blocks(docs):
     plain = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
     whole = source_divergence.term_frequencies(plain, 1, 5)
-    pieces = source_divergence.term_frequencies(plain, 100 * source_divergence.SHARD_BYTES, 5, block_postings=4)
+    pieces = source_divergence.term_frequencies(plain, 100 * source_divergence.SHARD_BYTES, 5, block_bytes=4)
     columns = ["lang", "term", "source", "count", "total"]
     assert sorted(map(tuple, whole.select(columns).collect())) == sorted(map(tuple, pieces.select(columns).collect()))
 

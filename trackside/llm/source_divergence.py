@@ -10,11 +10,10 @@ then stream by, and each corrects the pairs whose shares it changes.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 from heapq import merge
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -24,119 +23,136 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackside.llm.storage import small_batches, stored
-from trackside.llm.text import folded_terms, hashed_words, utf8_bytes
+from trackside.llm.text import folded_terms, hashed_words, row_slices, utf8_bytes
 
 #: A term has to be in so many documents of its language.
 MIN_DOCUMENTS = 30
-#: Terms by source that a task indexes before it sends them off.
-BLOCK_POSTINGS = 300_000
+#: Bytes of text that a task indexes before it sends their terms off, about; a longer text is a block of its own.
+BLOCK_BYTES = 16 << 20
 #: Bytes of text whose terms go to one shard, about.
 SHARD_BYTES = 8 << 20
-#: Bytes of text split into terms at a time.
-SLICE_BYTES = 1 << 20
 #: Frequencies in one part of the pair corrections, about, and sources compared with all others in one task.
 PART_ROWS = 100_000
 SOURCE_BLOCK = 1024
 SCALE, SMOOTHING = 1_000_000_000, 5
 _RUN = "lang string, shard int, terms array<string>, sources array<string>, counts array<long>, documents array<long>"
-_DIGITS = bytes(range(48, 58))
-
-
-def _terms(text: bytes) -> Iterator[list[bytes]]:
-    """The letter sequences of a folded text, a slice at a time."""
-    low = 0
-    while low < len(text):
-        high = text.find(b" ", low + SLICE_BYTES)
-        high = len(text) if high < 0 else high
-        yield text[low:high].split()
-        low = high
-
-
-def _runs(block: dict[tuple[str, str], tuple[Counter, Counter]], shards: int) -> pa.RecordBatch:
-    """A block's postings as runs sorted by term and source, one per language and shard."""
-    parts = []
-    for (lang, source), (counts, documents) in block.items():
-        terms = pa.array(list(counts), pa.binary()).cast(pa.string())
-        columns = {
-            "lang": pa.repeat(lang, len(terms)),
-            "shard": pa.array((hashed_words(terms)[0] % np.uint64(shards)).astype(np.int32)),
-            "terms": terms,
-            "sources": pa.repeat(source, len(terms)),
-            "counts": pa.array(list(counts.values()), pa.int64()),
-            "documents": pa.array(list(map(documents.__getitem__, counts)), pa.int64()),
-        }
-        parts.append(pa.table(columns))
-    postings = pa.concat_tables(parts).sort_by([(name, "ascending") for name in ("lang", "shard", "terms", "sources")]).combine_chunks()
-    lang, shard = postings["lang"].to_numpy(zero_copy_only=False), postings["shard"].to_numpy()
-    starts = np.flatnonzero(np.append(True, (lang[1:] != lang[:-1]) | (shard[1:] != shard[:-1])))
-    offsets = pa.array(np.append(starts, len(postings)).astype(np.int32))
-    keys = [postings[name].combine_chunks().take(pa.array(starts)) for name in ("lang", "shard")]
-    lists = [pa.ListArray.from_arrays(offsets, postings[name].combine_chunks()) for name in postings.column_names[2:]]
-    return pa.RecordBatch.from_arrays([*keys, *lists], names=postings.column_names)
 
 
-def _index_blocks(batches: Iterator[pa.RecordBatch], shards: int, postings: int) -> Iterator[pa.RecordBatch]:
+def _numbered(values: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Each value's number, and the distinct values in the order of their numbers."""
+    coded = values.dictionary_encode()
+    return coded.indices.to_numpy().astype(np.int64), coded.dictionary
+
+
+def _terms(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Each term's text, by its place in ``texts``, and the terms themselves."""
+    data, bounds = utf8_bytes(texts)
+    folded = folded_terms(data)
+    letter = (folded != 32) & ((folded < 48) | (folded > 57))
+    first = letter.copy()
+    first[1:] &= ~letter[:-1]
+    starts = bounds[:-1][np.diff(bounds) > 0]
+    first[starts] = letter[starts]
+    text = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(np.flatnonzero(first), bounds)))
+    edges = np.append(np.flatnonzero(first[letter]), np.count_nonzero(letter))
+    terms = pa.LargeStringArray.from_buffers(len(text), pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(folded[letter]))
+    return text, terms
+
+
+def _runs(block: pa.Table, shards: int) -> pa.RecordBatch:
+    """The term counts of a block's texts as runs sorted by term and source, one per language and shard."""
+    text, terms = _terms(block["text"])
+    term, names = _numbered(terms)
+    lang, langs = _numbered(block["lang"].combine_chunks())
+    source, sources = _numbered(block["source"].combine_chunks())
+    shard = (hashed_words(names)[0] % np.uint64(shards)).astype(np.int32)
+    order = pc.sort_indices(pa.table({"shard": shard, "term": names}), [("shard", "ascending"), ("term", "ascending")]).to_numpy()
+    place = np.empty_like(order, np.int64)
+    place[order] = np.arange(len(order))
+    term = place[term]
+
+    def posting(text: np.ndarray, term: np.ndarray) -> np.ndarray:
+        return (lang[text] * len(names) + term) * len(sources) + source[text]
+
+    found, counts = np.unique(posting(text, term), return_counts=True)
+    in_text = np.unique(text * len(names) + term)
+    _, documents = np.unique(posting(*np.divmod(in_text, max(1, len(names)))), return_counts=True)
+    found, source = np.divmod(found, len(sources))
+    lang, term = np.divmod(found, max(1, len(names)))
+    term = order[term]
+    shard = shard[term]
+    starts = np.flatnonzero((np.diff(lang, prepend=-1) != 0) | (np.diff(shard, prepend=-1) != 0))
+    offsets = pa.array(np.append(starts, len(found)).astype(np.int32))
+    columns = [names.take(pa.array(term)).cast(pa.string()), sources.take(pa.array(source)), pa.array(counts), pa.array(documents)]
+    return pa.RecordBatch.from_arrays(
+        [langs.take(pa.array(lang[starts])), pa.array(shard[starts]), *(pa.ListArray.from_arrays(offsets, c) for c in columns)],
+        names=["lang", "shard", "terms", "sources", "counts", "documents"],
+    )
+
+
+def _index_blocks(batches: Iterator[pa.RecordBatch], shards: int, block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Runs of the term counts of rows of (lang, source, text)."""
-    block: dict[tuple[str, str], tuple[Counter, Counter]] = {}
-    size = 0
+    block, size = [], 0
     for batch in batches:
-        data, bounds = utf8_bytes(batch.column(2))
-        folded = folded_terms(data).tobytes().translate(bytes.maketrans(_DIGITS, b" " * 10))
-        groups = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
-        for group, low, high in zip(groups, bounds[:-1], bounds[1:], strict=True):
-            counts, documents = block.setdefault(group, (Counter(), Counter()))
-            before, distinct = len(counts), set()
-            for terms in _terms(folded[low:high]):
-                counts.update(terms)
-                distinct.update(terms)
-            documents.update(distinct)
-            size += len(counts) - before
-            if size >= postings:
-                yield _runs(block, shards)
-                block, size = {}, 0
+        _, bounds = utf8_bytes(batch.column(2))
+        for low, high in row_slices(bounds, block_bytes):
+            block.append(batch.slice(low, high - low))
+            size += int(bounds[high] - bounds[low])
+            if size >= block_bytes:
+                yield _runs(pa.Table.from_batches(block), shards)
+                block, size = [], 0
     if size:
-        yield _runs(block, shards)
+        yield _runs(pa.Table.from_batches(block), shards)
 
 
 def _merged_runs(table: pa.Table, min_documents: int) -> pa.Table:
     """The frequencies by source of a shard's terms in at least ``min_documents`` documents, with the term's total."""
     columns = [column.combine_chunks() for column in table.columns[2:]]
-    postings = pa.table([column.flatten() for column in columns], names=table.column_names[2:])
+    run = np.repeat(np.arange(len(table)), pc.list_value_length(columns[0]).to_numpy())
+    postings = pa.table([*(column.flatten() for column in columns), run], names=[*table.column_names[2:], "run"])
     held = postings.group_by("terms").aggregate([("documents", "sum")])
     kept = held.filter(pc.greater_equal(held["documents_sum"], min_documents))["terms"].combine_chunks()
-    ends = np.cumsum(pc.list_value_length(columns[0]).to_numpy())
-    runs, rows = [], []
-    for start, end in zip([0, *ends[:-1]], ends, strict=True):
-        run = postings.slice(start, end - start)
-        run = run.filter(pc.is_in(run["terms"], kept))
-        runs.append(zip(*(run[name].to_numpy().tolist() for name in ("terms", "sources", "counts")), strict=True))
-    for term, same_term in groupby(merge(*runs), itemgetter(0)):
-        found = Counter()
-        for _, source, count in same_term:
-            found[source] += count
-        total = found.total()
-        rows += [(term, source, count, total, i == 0) for i, (source, count) in enumerate(found.items())]
-    terms, sources, counts, totals, first = zip(*rows, strict=True) if rows else ((),) * 5
+    postings = postings.filter(pc.is_in(postings["terms"], kept)).combine_chunks()
+    terms, run = postings["terms"].combine_chunks(), postings["run"].to_numpy()
+
+    # The heap merges each run's terms, whose postings by source follow as they are.
+    new = np.ones(len(terms), bool)
+    new[1:] = (run[1:] != run[:-1]) | pc.not_equal(terms[1:], terms[:-1]).to_numpy(zero_copy_only=False)
+    heads = np.flatnonzero(new)
+    names = terms.take(pa.array(heads)).to_pylist()
+    edges = np.searchsorted(run[heads], np.arange(len(table) + 1)).tolist()
+    runs = [zip(names[low:high], range(low, high), strict=True) for low, high in pairwise(edges)]
+    number, merged = np.empty(len(heads), np.int64), []
+    for name, same_term in groupby(merge(*runs), itemgetter(0)):
+        for _, head in same_term:
+            number[head] = len(merged)
+        merged.append(name)
+
+    found = pa.table({"term": number[np.cumsum(new) - 1], "source": postings["sources"], "count": postings["counts"]})
+    found = found.group_by(["term", "source"]).aggregate([("count", "sum")]).sort_by("term")
+    term, count = found["term"].to_numpy(), found["count_sum"].to_numpy()
+    totals = np.zeros(len(merged), np.int64)
+    np.add.at(totals, term, count)
     return pa.table(
         {
-            "lang": pa.array([table["lang"][0].as_py()] * len(rows), pa.string()),
-            "term": pa.array(terms, pa.string()),
-            "source": pa.array(sources, pa.string()),
-            "count": pa.array(counts, pa.int64()),
-            "total": pa.array(totals, pa.int64()),
-            "first": pa.array(first, pa.bool_()),
+            "lang": pa.repeat(table["lang"][0].as_py(), len(found)).cast(pa.string()),
+            "term": pa.array(merged, pa.string()).take(pa.array(term)),
+            "source": found["source"],
+            "count": found["count_sum"],
+            "total": pa.array(totals[term]),
+            "first": pa.array(np.diff(term, prepend=-1) != 0),
         }
     )
 
 
-def term_frequencies(docs: DataFrame, text_bytes: int, min_documents: int = MIN_DOCUMENTS, block_postings: int = BLOCK_POSTINGS) -> DataFrame:
+def term_frequencies(docs: DataFrame, text_bytes: int, min_documents: int = MIN_DOCUMENTS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``lang``, ``term``, ``source``, ``count``, the language's ``total`` and ``first``, true once per term.
 
     ``docs`` has ``lang``, ``source`` and ``text`` without nulls, ``text_bytes`` is the size of all texts.
     """
     shards = -(-text_bytes // SHARD_BYTES) or 1
     runs = docs.select("lang", "source", "text").mapInArrow(
-        partial(_index_blocks, shards=shards, postings=block_postings), _RUN
+        partial(_index_blocks, shards=shards, block_bytes=block_bytes), _RUN
     )
 
     def merge_shard(table: pa.Table) -> pa.Table:
