@@ -75,7 +75,8 @@ def _runs(block: pa.Table, shards: int) -> pa.RecordBatch:
         return (lang[text] * len(names) + term) * len(sources) + source[text]
 
     found, counts = np.unique(posting(text, term), return_counts=True)
-    in_text = np.unique(text * len(names) + term)
+    # Asked for counts, numpy sorts, which is far faster here than the hash table that it uses otherwise.
+    in_text, _ = np.unique(text * len(names) + term, return_counts=True)
     _, documents = np.unique(posting(*np.divmod(in_text, max(1, len(names)))), return_counts=True)
     found, source = np.divmod(found, len(sources))
     lang, term = np.divmod(found, max(1, len(names)))
