@@ -95,6 +95,16 @@ def test_language_is_found_on_texts_left_out_of_training(spark):
     assert {r.p.lang for r in blank.select(language_id.predict_language(F.col("text"), model).alias("p")).collect()} == {"und"}
 
 
+def test_a_text_of_unknown_letters_is_rejected(spark):
+    rng = random.Random(4)
+    rows = [(i, some_words(rng, 20, ("abcde", "klmno", "uvwxy")[i % 3]), "one two three".split()[i % 3]) for i in range(300)]
+    model = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), most_texts=200)
+    letters = spark.createDataFrame([("ψ φ",), ("яблоко",), ("abcde bcd",)], "text string")
+    found = [r.p for r in letters.select(language_id.predict_language(F.col("text"), model).alias("p")).collect()]
+    assert [p.rejected for p in found] == [True, True, False]
+    assert found[2].lang == "one"
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     values = np.random.default_rng(3).standard_normal((600, 16))

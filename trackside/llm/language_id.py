@@ -22,10 +22,13 @@ from trackside.llm.text import fold_table, utf8_bytes
 
 #: Labelled texts per language that the model is trained and calibrated on, about.
 SAMPLE_PER_LANGUAGE = 1000
+#: Labelled texts in all, about; with many languages each gives fewer.
+SAMPLE = 50_000
 BUCKETS = 1 << 15
 DIMENSIONS = 16
-#: Steps of the descent, whatever the size of the sample.
-STEPS = 400
+#: The descent sees each text so often, and takes so many steps at least.
+PASSES = 4
+LEAST_STEPS = 400
 BATCH = 32
 RATE = 1.0
 EMBEDDING_RATE = 100.0
@@ -98,7 +101,8 @@ def _train(features: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, n_
     output = np.zeros((DIMENSIONS, n_labels), dtype=np.float32)
     bias = np.zeros(n_labels, dtype=np.float32)
     order = np.empty(0, dtype=np.int64)
-    for step in range(STEPS):
+    steps = max(LEAST_STEPS, -(-PASSES * len(labels) // BATCH))
+    for step in range(steps):
         if len(order) < BATCH:
             order = np.concatenate([order, random.permutation(len(labels))])
         rows, order = order[:BATCH], order[BATCH:]
@@ -108,7 +112,7 @@ def _train(features: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, n_
         text = x @ embeddings
         error = _softmax(text @ output + bias)
         error[np.arange(len(rows)), labels[rows]] -= 1
-        rate = RATE * (1 - step / STEPS) / len(rows)
+        rate = RATE * (1 - step / steps) / len(rows)
         # A text is an average over many buckets, so embeddings need longer steps than the output.
         embeddings -= (rate * EMBEDDING_RATE) * (x.T @ (error @ output.T))
         output -= rate * (text.T @ error)
@@ -116,11 +120,12 @@ def _train(features: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, n_
     return embeddings, output, bias
 
 
-def train(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE, seed: int = 0) -> LanguageModel:
+def train(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE, seed: int = 0, most_texts: int = SAMPLE) -> LanguageModel:
     """A model from the columns ``doc_id``, ``text`` and ``lang``.
 
     Each language gives about ``sample_per_language`` texts, or all if it has
-    fewer, drawn by a hash of ``doc_id``. Texts without letters and null
+    fewer, drawn by a hash of ``doc_id``; with so many languages that these would
+    be more than ``most_texts``, each gives an equal part of that. Texts without letters and null
     languages give none. Every fifth text of the sample sets the temperature.
     """
     small_batches(labelled.sparkSession)
@@ -128,6 +133,7 @@ def train(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE, s
     sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
         return LanguageModel((), np.zeros((BUCKETS, 1), np.float32), np.zeros(1, np.float32))
+    sample_per_language = min(sample_per_language, most_texts / len(sizes))
     share = F.create_map(
         *[x for k, n in sizes.items() for x in (F.lit(k), F.lit(min(1.0, sample_per_language / n)))]
     )
@@ -151,7 +157,11 @@ def train(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE, s
         [f for f, a in zip(features, aside, strict=True) if not a], labels[~aside], len(languages), seed
     )
     weights = embeddings @ output
-    weights[0] = 0
+    # Letter sequences that no text trained still have their random start, which says nothing.
+    trained = np.zeros(BUCKETS, dtype=bool)
+    for (buckets, _), left_out in zip(features, aside, strict=True):
+        trained[buckets] |= not left_out
+    weights[~trained] = 0
     logits = np.array([f[1] @ weights[f[0]] + bias for f, a in zip(features, aside, strict=True) if a])
     best = 1.0
     if len(logits):
@@ -165,10 +175,12 @@ def train(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE, s
 
 
 def _predict(texts: pa.Array, model: LanguageModel) -> pa.Array:
-    """Per text the index of its language and the score; index -1 for a text without letter sequences."""
+    """Per text the index of its language and the score; if training had under half of its letter sequences, the score is 0."""
     data, bounds = _letters(texts)
     total = np.zeros((len(texts), len(model.bias)), dtype=np.float64)
     count = np.zeros(len(texts), dtype=np.int64)
+    known = np.zeros(len(texts), dtype=np.int64)
+    trained = model.weights.any(axis=1).astype(np.int64)
     for low in range(0, len(data), _SLICE):
         high = min(low + _SLICE, len(data))
         first = int(np.searchsorted(bounds, low, "right")) - 1
@@ -177,10 +189,11 @@ def _predict(texts: pa.Array, model: LanguageModel) -> pa.Array:
         for found in _subwords(data, low, high):
             total[first:last] += np.add.reduceat(model.weights[found], starts, axis=0)
             count[first:last] += np.add.reduceat((found > 0).astype(np.int64), starts)
+            known[first:last] += np.add.reduceat(trained[found], starts)
     chance = _softmax(total / np.maximum(count, 1)[:, None] + model.bias)
-    index = np.where(count > 0, chance.argmax(axis=1), -1)
+    index = chance.argmax(axis=1)
     return pa.StructArray.from_arrays(
-        [pa.array(index.astype(np.int32)), pa.array(np.where(count > 0, chance.max(axis=1), 0.0))], ["i", "score"]
+        [pa.array(index.astype(np.int32)), pa.array(np.where((count > 0) & (2 * known >= count), chance.max(axis=1), 0.0))], ["i", "score"]
     )
 
 
@@ -188,7 +201,8 @@ def predict_language(text: F.Column, model: LanguageModel, min_score: float = MI
     """A struct of ``lang``, ``score`` and ``rejected`` for a text column.
 
     ``lang`` is ``und`` with score 0 for a text that is null or has no letter,
-    and for every text if the model has learned no language.
+    and for every text if the model has learned no language. The score is also 0
+    where training had under half of the text's letter sequences.
     """
     if not model.languages:
         return F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected"))
@@ -198,8 +212,7 @@ def predict_language(text: F.Column, model: LanguageModel, min_score: float = MI
 
     found = F.when(text.rlike(r"\p{L}"), F.arrow_udf(predict, "i int, score double")(text))
     names = F.array(*[F.lit(x) for x in model.languages])
-    # A text whose letters are all outside known sequences still gets the likeliest language, with chance 0.
-    lang = F.when(found.isNull(), F.lit(UNKNOWN)).otherwise(F.get(names, F.greatest(found["i"], F.lit(0))))
+    lang = F.when(found.isNull(), F.lit(UNKNOWN)).otherwise(F.get(names, found["i"]))
     score = F.coalesce(found["score"], F.lit(0.0))
     return F.struct(lang.alias("lang"), score.alias("score"), (score < min_score).alias("rejected"))
 
