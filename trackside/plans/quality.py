@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from trackside.functions.digest import row_digest
 from trackside.functions.timeparts import utc_date
-from trackside.operators.joins import rows_without_match
+from trackside.operators.joins import rows_without_match, with_likely_match
 from trackside.plans.sqltext import SOURCE_TIMESTAMPS, naive_utc
 from trackside.schemas import ACCEPTED_VALUES, CHECKED_COLUMNS, LATE, MOVEMENT_NAMES
 
@@ -386,27 +386,36 @@ FROM c LEFT JOIN o USING (train_id, loc_stanox, event_type, planned_timestamp) G
 """
 
 
-def apply_corrections(movements: DataFrame) -> DataFrame:
+def apply_corrections(movements: DataFrame, keep_repeats: bool = False) -> DataFrame:
     """Movements with each corrected report replaced by its latest correction, and repeated rows once.
 
     A report is known by ``CORRECTION_KEY``; a row with a NULL part stays as it
     is. Corrections that tie for the latest time all stay, a NULL time is the
-    earliest. The latest time of each corrected report comes from a partial
-    aggregate over the corrections alone.
+    earliest. Only rows that may be repeated or corrected are shuffled whole; hashes
+    tell them from the others. With ``keep_repeats``, for callers to whom they
+    make no difference, repeated rows stay and only the columns in use are read.
     """
+    key, row = F.xxhash64(*CORRECTION_KEY), F.xxhash64(*MOVEMENT_NAMES)
     latest = (
         movements.where("correction_ind")
         .dropna(subset=CORRECTION_KEY)
         .groupBy(*CORRECTION_KEY)
         .agg(F.max("actual_timestamp").alias("_latest"), F.lit(True).alias("_corrected"))
     )
+    rows = with_likely_match(movements.select(*MOVEMENT_NAMES), "_unsure", key, latest.select(key))
+    if not keep_repeats:
+        repeated = movements.groupBy(row.alias("_row")).agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
+        rows = with_likely_match(rows, "_repeated", row, repeated.select("_row"))
+        rows = rows.withColumn("_unsure", F.col("_unsure") | F.col("_repeated"))
+    unsure = rows.where("_unsure").select(*MOVEMENT_NAMES)
     current = F.col("correction_ind") & F.col("actual_timestamp").eqNullSafe(F.col("_latest"))
-    return (
-        movements.distinct()
+    settled = (
+        (unsure if keep_repeats else unsure.distinct())
         .join(latest, CORRECTION_KEY, "left")
         .where(F.col("_corrected").isNull() | F.coalesce(current, F.lit(False)))
         .select(*MOVEMENT_NAMES)
     )
+    return rows.where("NOT _unsure").select(*MOVEMENT_NAMES).unionByName(settled)
 
 
 APPLY_CORRECTIONS_SQL = naive_utc("""
