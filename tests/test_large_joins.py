@@ -38,3 +38,12 @@ def test_rows_without_repeat_or_correction_are_not_shuffled(spark, scratch, no_s
     assert plan.startswith("Union")
     repeats = quality.apply_corrections(spark.read.parquet(f"{scratch}/m"), keep_repeats=True)
     assert repeats.count() == 501 and repeats.distinct().count() == 500
+
+
+def test_missing_companies_are_found_without_joining_all_movements(spark, no_small_tables):
+    at = ts("2024-01-15 10:00:00")
+    rows = [movement(train_id="A", toc_id=None, actual_timestamp=at), movement(train_id="A", toc_id="1", actual_timestamp=at)]
+    rows += [movement(train_id="B", toc_id=c, actual_timestamp=at) for c in ("1", "2", None)]
+    cleaned = cleaning.with_known_companies(movements_df(spark, rows))
+    assert sorted((r.train_id, r.toc_id or "") for r in cleaned.collect()) == [("A", "1"), ("A", "1"), ("B", ""), ("B", "1"), ("B", "2")]
+    assert "LeftSemi" not in cleaned._jdf.queryExecution().optimizedPlan().toString()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackside.operators.joins import with_likely_match
 from trackside.plans.sqltext import SOURCE_TIMESTAMPS, naive_utc
 from trackside.schemas import ACCEPTED_VALUES, CHECKED_COLUMNS, MOVEMENT_NAMES, OFF_ROUTE, STAGED_RENAMES
 
@@ -23,13 +24,16 @@ def accepted_value(name: str) -> Column:
 def with_known_companies(movements: DataFrame) -> DataFrame:
     """Movements whose missing company is that of their train's other rows, if these agree on one.
 
-    Only the rows without a company are joined; all others pass by without a shuffle.
+    Only the rows without a company are joined; all others pass by without a
+    shuffle, however many trains lack one.
     """
     lacks = F.col("toc_id").isNull() & F.col("train_id").isNotNull()
     lacking = movements.where(lacks)
+    train = F.xxhash64("train_id")
+    known = movements.where("toc_id IS NOT NULL").select("train_id", "toc_id")
     companies = (
-        movements.where("toc_id IS NOT NULL")
-        .join(lacking.select("train_id").distinct(), "train_id", "left_semi")
+        with_likely_match(known, "_asked", train, lacking.select(train))
+        .where("_asked")
         .groupBy("train_id")
         .agg(F.min("toc_id").alias("_company"), F.max("toc_id").alias("_other"))
         .where("_company = _other")
