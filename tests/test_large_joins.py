@@ -47,3 +47,11 @@ def test_missing_companies_are_found_without_joining_all_movements(spark, no_sma
     cleaned = cleaning.with_known_companies(movements_df(spark, rows))
     assert sorted((r.train_id, r.toc_id or "") for r in cleaned.collect()) == [("A", "1"), ("A", "1"), ("B", ""), ("B", "1"), ("B", "2")]
     assert "LeftSemi" not in cleaned._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_short_digests_tell_rows_apart(spark):
+    at = ts("2024-01-15 10:00:00")
+    source = [movement(actual_timestamp=at, platform=None, route="1"), movement(actual_timestamp=at, platform="", route="2")]
+    stored = [movement(actual_timestamp=at, platform="1", route=None), movement(actual_timestamp=at, platform=None, route="2")]
+    day = ingest.days_to_reload(movements_df(spark, source), movements_df(spark, stored)).first()
+    assert (day.source_rows, day.stored_rows, day.missing_rows, day.surplus_rows) == (2, 2, 1, 1)

@@ -10,15 +10,14 @@ from trackside.schemas import MOVEMENT_COLUMNS
 
 
 def row_digest(empty_is_null: bool = False) -> Column:
-    """A SHA-256 of the 29 movement columns, to the microsecond.
+    """128 bits that stand for the values of the 29 movement columns, as two hashes.
 
-    Each value goes in with its length, so values can't run into each other;
-    NULL has a mark of its own unless an empty string is to equal it.
+    NULL differs from every value, unless an empty string is to equal it.
     """
-    parts = []
+    values = []
     for name, dtype in MOVEMENT_COLUMNS:
-        text = (F.unix_micros(name) if isinstance(dtype, T.TimestampType) else F.col(name)).cast("string")
-        if empty_is_null:
-            text = F.nullif(text, F.lit(""))
-        parts.append(F.coalesce(F.concat(F.length(text), F.lit(":"), text), F.lit("-")))
-    return F.sha2(F.concat(*parts), 256)
+        empty = empty_is_null and isinstance(dtype, T.StringType)
+        values.append(F.nullif(F.col(name), F.lit("")) if empty else F.col(name))
+    # Hashes pass over NULLs, so where they are is hashed too.
+    values += [F.isnull(value) for value in values]
+    return F.struct(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *values).alias("b"))
