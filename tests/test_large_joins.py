@@ -55,3 +55,14 @@ def test_short_digests_tell_rows_apart(spark):
     stored = [movement(actual_timestamp=at, platform="1", route=None), movement(actual_timestamp=at, platform=None, route="2")]
     day = ingest.days_to_reload(movements_df(spark, source), movements_df(spark, stored)).first()
     assert (day.source_rows, day.stored_rows, day.missing_rows, day.surplus_rows) == (2, 2, 1, 1)
+
+
+def test_landed_times_are_read_strictly(spark):
+    texts = {
+        "2024-01-15 10:00:00": "2024-01-15 10:00:00", "2024-01-15 10:00:00.5+01:00": "2024-01-15 09:00:00.5", "2024-01-15 10:00:00Z": "2024-01-15 10:00:00",
+        "2024-02-30 10:00:00": None, "2024-01-15": None, "2024-1-15 10:00:00": None, "2024-01-15T10:00:00": None, " 2024-01-15 10:00:00": None,
+        "2024-01-15 10:00:00.1234567": None, "2024-01-15 24:00:00": None, "2024-01-15 10:00:00+19:00": None, "2024-01-15 10:00:00\n": None,
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    found = {r.t: r.v for r in rows.select("t", _timestamp(F.col("t"))[0].cast("string").alias("v")).collect()}
+    assert found == texts
