@@ -195,3 +195,18 @@ def test_export_direct_skips_empty_day(spark, scratch):
     assert not os.path.exists(os.path.join(local(root), "movements", "2024-02-15"))
     counts = landing.landed_day_counts(spark, root).collect()
     assert [(r.day, r.data_records) for r in counts] == [(dt.date(2024, 1, 15), 1)]
+
+
+def test_checks_read_records_that_are_already_parsed(spark, scratch):
+    rows = [movement(actual_timestamp=ts(f"2024-01-{day} 08:00:00")) for day in ("15", "16")]
+    landing.land_day(movements_df(spark, rows).coalesce(1), scratch, "2024-01-15")
+    files = landing.list_csv_files(spark, f"{scratch}/movements/*/*")
+    records = landing.checked_records(landing.read_all_records(spark, files)).persist()
+    try:
+        checks = landing.checks_of_files(records)
+        plan = checks._jdf.queryExecution().optimizedPlan().toString()
+        assert "RLIKE" not in plan[: plan.index("InMemoryRelation")]
+        (check,) = checks.collect()
+        assert (check.data_records, check.header_ok, check.values_ok, check.day_ok) == (2, True, True, False)
+    finally:
+        records.unpersist()
