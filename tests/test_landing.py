@@ -210,3 +210,15 @@ def test_checks_read_records_that_are_already_parsed(spark, scratch):
         assert (check.data_records, check.header_ok, check.values_ok, check.day_ok) == (2, True, True, False)
     finally:
         records.unpersist()
+
+
+def test_days_are_landed_from_records_that_are_made_once(spark, scratch, monkeypatch):
+    notes = {"15": 'a "b",\r\nc', "16": None, "17": "\n"}
+    rows = [movement(actual_timestamp=ts(f"2024-01-{day} 08:00:00.000010"), train_file_address=note) for day, note in notes.items()]
+    monkeypatch.setattr(ingest, "new_work_dir", lambda spark, name: f"{scratch}/stage")
+    source = movements_df(spark, rows)
+    report = ingest.backfill_days(spark, source, f"{scratch}/landing", f"{scratch}/table", "2024-01-15", "2024-01-17")
+    assert [r.rows_loaded for r in report.orderBy("day").collect()] == [1, 1, 1]
+    assert spark.read.parquet(f"{scratch}/stage").columns == ["value", "_day"]
+    stored = tables.read_stored(spark, f"{scratch}/table").select(*MOVEMENT_NAMES)
+    assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, source.collect()), key=str)

@@ -146,33 +146,31 @@ def _land_days(
 ) -> None:
     """Land each day with rows; several days read a staged copy of the range.
 
-    With more than one day, the range is extracted once and written as Parquet
-    partitioned by day below the shared folder, so each day's landing reads
-    only its own partition instead of scanning the source again.
+    With more than one day, the range is extracted once, and its CSV records are
+    written as Parquet partitioned by day below the shared folder, so each day's
+    landing reads only its own partition instead of scanning the source again.
     """
     days = sorted(d for d, n in counts.items() if n > 0)
     if len(days) > 1:
         stage = new_work_dir(spark, "backfill-stage")
+        rows = conform(source).where(in_utc_days("actual_timestamp", days[0], days[-1]))
         (
-            conform(source)
-            .where(in_utc_days("actual_timestamp", days[0], days[-1]))
-            .withColumn("_day", utc_date("actual_timestamp"))
+            landing.as_landing_records(rows.withColumn("_day", utc_date("actual_timestamp")), "_day")
             .hint("rebalance", "_day")
             .write.partitionBy("_day")
             .parquet(stage)
         )
-        staged_schema = T.StructType(MOVEMENTS_SCHEMA.fields + [T.StructField("_day", T.DateType(), True)])
-        staged = spark.read.schema(staged_schema).parquet(stage)
+        staged = spark.read.schema("value string, _day date").parquet(stage)
 
-        def day_rows(d: dt.date) -> DataFrame:
-            return staged.where(F.col("_day") == F.lit(d)).select(*MOVEMENT_NAMES)
+        def day_records(d: dt.date) -> DataFrame:
+            return staged.where(F.col("_day") == F.lit(d)).select("value")
     else:
 
-        def day_rows(d: dt.date) -> DataFrame:
-            return extract_day(source, d)
+        def day_records(d: dt.date) -> DataFrame:
+            return landing.as_landing_records(extract_day(source, d))
 
     def land(d: dt.date) -> None:
-        landing.land_day(_sized(day_rows(d), counts[d], rows_per_file), landing_root, d)
+        landing.land_records(_sized(day_records(d), counts[d], rows_per_file), landing_root, d)
 
     if parallelism <= 1 or len(days) <= 1:
         for d in days:
