@@ -3,6 +3,7 @@
 import collections
 import math
 import random
+import string
 import time
 from pathlib import Path
 
@@ -383,6 +384,28 @@ def test_every_letter_before_a_sign_keeps_its_tokens(tokenizer):
     assert ids.tolist() == [i for p in plain for i in p.ids]
 
 
+def test_signs_and_added_tokens_in_words_keep_their_tokens(tokenizer):
+    from tokenizers import Tokenizer
+
+    words = [f"{word}{sign}{more}" for word in ("Word", "\u00c9T\u00c9", "a1", "J\u030c", "dogs'", "(x)", "") for sign in string.punctuation for more in ("", "!", ".,", "'s", "B")]
+    words += ["<|endoftext|>", "<|ENDOFTEXT|>", "end<|endoftext|>", "<|endoftext|>.", "\u0130", "==="]
+    plain = Tokenizer.from_file(tokenizer).encode_batch_fast(words, add_special_tokens=False)
+    ids, counts = packing.WordTokenizer(Path(tokenizer).read_text(encoding="utf-8"))(pa.array(words))
+    assert counts.tolist() == [len(p.ids) for p in plain]
+    assert ids.tolist() == [i for p in plain for i in p.ids]
+
+
+def test_frequent_words_are_encoded_once_however_many_rare_ones_come(tokenizer, monkeypatch):
+    tokenize = packing.WordTokenizer(Path(tokenizer).read_text(encoding="utf-8"))
+    encode, encoded = tokenize._encode, []
+    monkeypatch.setattr(tokenize, "_encode", lambda parts: encoded.extend(parts) or encode(parts))
+    monkeypatch.setattr(packing, "KNOWN_PARTS", 1000, raising=False)
+    for k, frequent in enumerate(["the", "The,", "THE!!"]):
+        rare = (f"{k}{i:x}" for i in range(70_000))
+        tokenize(pa.array([f"{frequent} {' '.join(rare)}"]))
+    assert [part for part in encoded if part.lower().startswith("the")] == ["the"]
+
+
 def test_copies_of_a_document_are_packed_apart(spark, tokenizer):
     rng = random.Random(10)
     rows = [(i, some_words(rng, rng.choice([100, 200, 300, 900]))) for i in range(400)]

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import combinations_with_replacement
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +38,11 @@ BLOCK_TOKENS = 1 << 20
 LEAST_PIECE = 16
 #: Documents tokenised at a time.
 SLICE_ROWS = 500
-#: Distinct words whose tokens a task remembers.
-KNOWN_WORDS = 1 << 16
+#: Signs that are encoded apart from the letter or digit before them.
+SIGNS = "!\"#$%&()*+,./:;<=>?@[\\]^`{|}~"
+#: Distinct parts of words whose tokens a task remembers; beyond, it keeps those of the latest texts.
+KNOWN_PARTS = 1 << 18
+TOKENS = pa.list_(pa.uint32())
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, `offset` long"
 )
@@ -152,8 +156,9 @@ class WordTokenizer:
     """Encodes texts word by word and remembers the tokens of words.
 
     The tokenizer drops white space and never joins what it separates, nor a
-    letter or digit and the full stops and commas behind it, so each part can
-    be encoded once for all its places.
+    letter or digit and the signs behind it, so each part can be encoded once
+    for all its places. Parts and their tokens are kept as Arrow arrays, which
+    take a fraction of the memory and time of Python objects.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
@@ -161,68 +166,78 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._known: dict[str, bytes] = {}
-        self._alone: dict[str, bool] = {}
+        self._parts = pa.array([], pa.string())
+        self._tokens = pa.array([], TOKENS)
         vocabulary = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
         self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        # Tokens that are sought in the raw text must neither be cut nor arise from another spelling.
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._signs = "".join(sorted(set(SIGNS).difference(*added)))
+        self._ignores_case = self._normal(ascii_uppercase) == ascii_lowercase and not any(t.isalnum() for t in added)
+
+    def _normal(self, text: str) -> str:
+        normalizer = self._tokenizer.normalizer
+        return normalizer.normalize_str(text) if normalizer else text
 
     def _ends_alone(self, letter: str) -> bool:
         """Whether a letter or digit is still one at its end once the tokenizer has normalised it, so that no sign joins it."""
-        found = self._alone.get(letter)
-        if found is None:
-            normalizer = self._tokenizer.normalizer
-            plain = normalizer.normalize_str(letter) if normalizer and letter.isalnum() else letter
-            found = self._alone[letter] = unicodedata.category(plain[-1:] or " ")[0] in "LN"
+        return letter.isalnum() and unicodedata.category(self._normal(letter)[-1:] or " ")[0] in "LN"
+
+    def _encode(self, parts: list[str]) -> pa.ListArray:
+        """The tokens of parts. Where each is one word, as those of letters only are, the word ends tell them apart."""
+        (joined,) = self._tokenizer.encode_batch_fast([" ".join(parts)], add_special_tokens=False)
+        ids = np.array(joined.ids, dtype=np.uint32)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) == len(parts):
+            return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ids))
+        apart = self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)
+        return pa.array([part.ids for part in apart], TOKENS)
+
+    def _tokens_of(self, parts: pa.Array) -> pa.ListArray:
+        """The tokens of distinct parts; those not known are learnt."""
+        places = pc.fill_null(pc.index_in(parts, self._parts), -1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        letters = pc.utf8_is_alpha(parts.take(pa.array(new))).to_numpy(zero_copy_only=False)
+        for some in (new[letters], new[~letters]):
+            learnt = parts.take(pa.array(some))
+            places[some] = len(self._parts) + np.arange(len(some))
+            self._tokens = pa.concat_arrays([self._tokens, self._encode(learnt.to_pylist())])
+            self._parts = pa.concat_arrays([self._parts, learnt])
+        found = self._tokens.take(pa.array(places))
+        if len(self._parts) > KNOWN_PARTS:
+            self._parts, self._tokens = parts, found
         return found
 
-    def _encode(self, parts: list[str]) -> None:
-        """Learn the tokens of parts. Those of letters only are one word each, so the word ends tell them apart."""
-        words = [part for part in parts if part.isalpha()]
-        (joined,) = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
-        ids = np.array(joined.ids, dtype="<u4")
-        ends = 4 * (np.flatnonzero(self._ends_word[ids]) + 1)
-        if len(ends) == len(words):
-            data = ids.tobytes()
-            starts = [0, *ends.tolist()]
-            self._known.update(zip(words, map(data.__getitem__, map(slice, starts, starts[1:])), strict=False))
-        other = [part for part in parts if part not in self._known]
-        for part, found in zip(
-            other, self._tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True
-        ):
-            self._known[part] = np.array(found.ids, dtype="<u4").tobytes()
-
-    def _learn(self, words: list[str]) -> None:
-        """Learn the tokens of words that are not known."""
-        heads = [word.rstrip(".,") for word in words]
-        heads = [head if self._ends_alone(head[-1:]) else word for word, head in zip(words, heads, strict=True)]
-        tails = [word[len(head) :] for word, head in zip(words, heads, strict=True)]
-        self._encode([part for part in {*heads, *tails} if part not in self._known])
-        for word, head, tail in zip(words, heads, tails, strict=True):
-            self._known[word] = self._known[head] + self._known[tail]
+    def _cut(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Distinct parts, and a row per word with the places of its two parts in them."""
+        heads = pc.ascii_rtrim(words, characters=self._signs)
+        last = pc.utf8_slice_codeunits(heads, -1).dictionary_encode()
+        alone = pa.array([self._ends_alone(letter) for letter in last.dictionary.to_pylist()], pa.bool_())
+        heads = pc.if_else(alone.take(last.indices), heads, words)
+        signs = pc.subtract(pc.binary_length(words), pc.binary_length(heads)).to_numpy()
+        signed = np.flatnonzero(signs)
+        tails = [word[-n:] for word, n in zip(words.take(pa.array(signed)).to_pylist(), signs[signed].tolist(), strict=True)]
+        if self._ignores_case:
+            heads = pc.if_else(pc.ascii_is_alnum(heads), pc.ascii_lower(heads), heads)
+        parts = pa.concat_arrays([heads, pa.array(["", *tails], pa.string())]).dictionary_encode()
+        places = parts.indices.to_numpy()
+        of_word = np.full((len(words), 2), places[len(words)])
+        of_word[:, 0] = places[: len(words)]
+        of_word[signed, 1] = places[len(words) + 1 :]
+        return parts.dictionary, of_word
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All token ids in order, and the number of each text; null has none."""
         words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         per_text = pc.list_value_length(words).to_numpy()
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.get, distinct))
-        if None in encoded:
-            if len(self._known) > KNOWN_WORDS:
-                self._known.clear()
-                encoded = [None] * len(distinct)
-            self._learn([word for word, ids in zip(distinct, encoded, strict=True) if ids is None])
-            encoded = list(map(self._known.get, distinct))
-        sizes = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded)) // 4
-        ids = np.frombuffer(b"".join(encoded), dtype="<u4")
-        word = coded.indices.to_numpy()
-        counts = sizes[word]
-        ends = np.cumsum(counts)
-        starts = (np.cumsum(sizes) - sizes)[word]
-        tokens = ids[np.repeat(starts - (ends - counts), counts) + np.arange(ends[-1] if len(ends) else 0)]
-        text_ends = np.append(0, ends)[np.cumsum(per_text)]
-        return tokens, np.diff(text_ends, prepend=0)
+        parts, of_word = self._cut(coded.dictionary.cast(pa.string()))
+        halves = self._tokens_of(parts).take(pa.array(of_word.ravel()))
+        whole = pa.ListArray.from_arrays(pa.array(halves.offsets.to_numpy()[::2]), halves.values)
+        tokens = whole.take(coded.indices)
+        text_ends = tokens.offsets.to_numpy()[np.append(0, np.cumsum(per_text))].astype(np.int64)
+        return tokens.values.to_numpy(), np.diff(text_ends)
 
 
 def _pack_batches(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int) -> Iterator[pa.RecordBatch]:
