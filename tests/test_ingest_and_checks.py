@@ -1,6 +1,7 @@
 """Checks of broken tables, days to reload, corrections and loads that meet a bad day."""
 
 import datetime as dt
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,6 +45,29 @@ def test_a_bad_day_does_not_hold_up_the_others(spark, scratch):
     assert sorted(r[0] for r in stored.select("actual_date").collect()) == [days[0], days[2]]
 
 
+def test_a_group_of_days_does_not_wait_for_the_one_before(spark, monkeypatch):
+    together, loaded = threading.Barrier(2, timeout=20), []
+
+    def load(spark, landing_root, table_path, days):
+        together.wait()
+        loaded.extend(days)
+
+    monkeypatch.setattr(ingest, "load_landed_days", load)
+    days = [dt.date(2023, 5, d) for d in (1, 2, 3, 4)]
+    ingest.load_in_groups(spark, "landing", "table", days, days_per_load=2)
+    assert sorted(loaded) == days
+
+
+def test_groups_loaded_together_fill_one_table(spark, scratch):
+    days = [dt.date(2023, 5, d) for d in (1, 2, 3, 4, 5)]
+    for day in days:
+        ingest.landing.land_day(movements_df(spark, [movement(actual_timestamp=ts(f"{day} 08:00:00"))]), scratch, day)
+    for _ in range(2):
+        ingest.load_in_groups(spark, scratch, f"{scratch}/table", days, days_per_load=1)
+        stored = tables.read_stored(spark, f"{scratch}/table")
+        assert sorted(r[0] for r in stored.select("actual_date").collect()) == days
+
+
 def test_a_late_row_asks_for_a_reload_until_its_day_is_ingested(spark):
     work = new_work_dir(spark, "reload")
     early = [movement(train_id=t, actual_timestamp=ts("2023-05-01 08:00:00")) for t in ("A", "B", "B")]

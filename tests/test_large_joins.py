@@ -4,6 +4,7 @@ import pytest
 from helpers import movement, movements_df, ts
 from pyspark.sql import functions as F
 
+from trackside.functions.digest import row_digest
 from trackside.operators.joins import with_likely_match
 from trackside.plans import cleaning, ingest, quality
 from trackside.sources.landing import _timestamp
@@ -57,6 +58,14 @@ def test_short_digests_tell_rows_apart(spark):
     assert (day.source_rows, day.stored_rows, day.missing_rows, day.surplus_rows) == (2, 2, 1, 1)
 
 
+@pytest.mark.parametrize("empty_is_null", [True, False])
+def test_digests_tell_which_column_is_missing(spark, empty_is_null):
+    at = ts("2024-01-15 10:00:00")
+    values = [dict(planned_timestamp=at), dict(gbtt_timestamp=at), dict(auto_expected=False), dict(train_terminated=False), dict(route="1"), dict(platform="1"), dict(platform=""), {}]
+    digests = movements_df(spark, [movement(**v) for v in values]).select(row_digest(empty_is_null).alias("row"))
+    assert digests.distinct().count() == len(values) - empty_is_null
+
+
 def test_landed_times_are_read_strictly(spark):
     texts = {
         "2024-01-15 10:00:00": "2024-01-15 10:00:00", "2024-01-15 10:00:00.5+01:00": "2024-01-15 09:00:00.5", "2024-01-15 10:00:00Z": "2024-01-15 10:00:00",

@@ -14,10 +14,13 @@ def row_digest(empty_is_null: bool = False) -> Column:
 
     NULL differs from every value, unless an empty string is to equal it.
     """
-    values = []
-    for name, dtype in MOVEMENT_COLUMNS:
-        empty = empty_is_null and isinstance(dtype, T.StringType)
-        values.append(F.nullif(F.col(name), F.lit("")) if empty else F.col(name))
-    # Hashes pass over NULLs, so where they are is hashed too.
-    values += [F.isnull(value) for value in values]
+    values, nulls = [], F.lit(0)
+    for place, (name, dtype) in enumerate(MOVEMENT_COLUMNS):
+        if empty_is_null and isinstance(dtype, T.StringType):
+            values.append(F.coalesce(F.col(name), F.lit("")))
+        else:
+            values.append(F.col(name))
+            nulls = nulls.bitwiseOR(F.when(F.isnull(name), F.lit(1 << place)).otherwise(F.lit(0)))
+    # Hashes pass over NULLs, so where they are is hashed too, as one number.
+    values.append(nulls)
     return F.struct(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *values).alias("b"))

@@ -112,6 +112,9 @@ LANDING_ROWS_PER_FILE = 1_000_000
 # Days that a backfill loads in one write; what is loaded survives a stop.
 DAYS_PER_LOAD = 16
 
+# Groups of days loaded at the same time, so that the last files of one don't leave cores idle.
+LOADS_AT_ONCE = 2
+
 
 def _sized(rows: DataFrame, row_count: int, rows_per_file: int) -> DataFrame:
     # A shuffle of the day's rows, unlike coalesce, leaves the scan of the source as parallel as it was.
@@ -206,16 +209,19 @@ def load_in_groups(
     the others; once they are loaded, an error names all such days.
     """
     failed: dict[dt.date, Exception] = {}
-    groups = [days[i : i + days_per_load] for i in range(0, len(days), days_per_load)]
-    while groups:
-        group = groups.pop(0)
+
+    def load(group: list[dt.date]) -> None:
         try:
             load_landed_days(spark, landing_root, table_path, group)
         except Exception as error:
-            if len(group) > 1:
-                groups = [[day] for day in group] + groups
-            else:
+            if len(group) == 1:
                 failed[group[0]] = error
+            else:
+                for day in group:
+                    load([day])
+
+    with ThreadPoolExecutor(max_workers=LOADS_AT_ONCE) as pool:
+        list(pool.map(load, [days[i : i + days_per_load] for i in range(0, len(days), days_per_load)]))
     if failed:
         names = ", ".join(day.isoformat() for day in sorted(failed))
         raise RuntimeError(f"days not loaded: {names}") from failed[min(failed)]
