@@ -175,3 +175,14 @@ def test_a_late_answer_withdraws_the_alert_of_an_overdue_train(spark, scratch):
     late = [("B", "09:30:00", "1", "2"), ("C", "09:30:00", None, "2")]
     assert alerts[1] == [("A", "09:30:00", "1", "2"), *late]
     assert alerts[2] == alerts[5] == [*late, ("D", "11:00:00", "3", "4")]
+
+
+def test_changelog_rows_are_sorted_only_where_their_group_is(spark, scratch):
+    # Whole rows sorted before the shuffle fill a task's memory, as a file's rows take far more than the file.
+    for batch, rows in enumerate([[("A", 1), (None, 2), ("B", None)], [("A", None), (None, 5)], [("", 7)]]):
+        live.write_changelog(spark.createDataFrame(rows, "place string, n int"), batch, f"{scratch}/log", ["place"], 1 if batch == 1 else 0)
+    found = live.current(spark, f"{scratch}/log", ["place"])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Sort" not in plan.rpartition("Exchange")[2]
+    assert {(r.place, r.n) for r in found.collect()} == {("A", None), (None, 5), ("B", None), ("", 7)}
+    assert found.count() == 4

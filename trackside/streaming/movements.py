@@ -241,8 +241,8 @@ def _batch_ids(spark: SparkSession, path: str) -> list[int]:
     return sorted(ids)
 
 
-def current(spark: SparkSession, path: str, keys: list[str], upto: int | None = None) -> DataFrame:
-    """Latest value of every group in a changelog (the row with the highest batch_id).
+def latest_rows(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame:
+    """The rows of a changelog that hold its current values, and some older ones.
 
     Starts from the newest snapshot (at or before ``upto``) when there is one
     and reads only the batch partitions after it.
@@ -256,13 +256,19 @@ def current(spark: SparkSession, path: str, keys: list[str], upto: int | None =
             .where(F.col("batch_id") == base)
             .unionByName(log.where(F.col("batch_id") > base))
         )
-    if upto is not None:
-        log = log.where(F.col("batch_id") <= upto)
+    return log if upto is None else log.where(F.col("batch_id") <= upto)
+
+
+def current(spark: SparkSession, path: str, keys: list[str], upto: int | None = None) -> DataFrame:
+    """Latest value of every group in a changelog (the row with the highest batch_id)."""
+    log = latest_rows(spark, path, upto)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     if not keys:
         latest = log.agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
     else:
-        latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
+        # A batch has one row per group at most, so aggregating before the shuffle would
+        # sort all rows that a task reads and hardly merge any.
+        latest = log.repartition(*keys).groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
@@ -302,7 +308,8 @@ def read_train_board(spark: SparkSession, path: str) -> DataFrame:
 def read_overdue_trains(spark: SparkSession, path: str) -> DataFrame:
     """Departures that no report at the next location has answered in time, as of the newest report of all."""
     groups = current(spark, path, ["train_id", "place", "hour"])
-    newest = groups.agg(F.max("newest")).first()[0]
+    # A group's newest time never falls, so the latest of all needs no look at which rows are current.
+    newest = latest_rows(spark, path).agg(F.max("newest")).first()[0]
     departures = groups.select("train_id", "place", F.explode("unanswered").alias("d"))
     return departures.select("train_id", "d.departed_at", "d.loc_stanox", F.col("place").alias("next_report_stanox")).where(
         F.col("departed_at") + F.expr(f"INTERVAL {OVERDUE_MINUTES} MINUTES") < F.lit(newest)
