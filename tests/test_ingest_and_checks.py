@@ -10,7 +10,7 @@ from helpers import movement, movements_df, ts
 from trackside import jobs
 from trackside.plans import ingest, quality
 from trackside.session import new_work_dir
-from trackside.sources import tables
+from trackside.sources import landing, tables
 
 
 @pytest.mark.parametrize("change", ["missing", "mistyped"])
@@ -84,6 +84,35 @@ def test_a_late_row_asks_for_a_reload_until_its_day_is_ingested(spark):
     assert state() == [(day, 4, 4, 0, 0, False)]
 
 
+def test_reloading_days_reads_the_source_once(spark):
+    work, read = new_work_dir(spark, "reload"), spark.sparkContext.accumulator(0)
+    times = [*[ts("2023-05-01 08:00:00")] * 2, ts("2023-05-02 23:59:59"), ts("2040-01-01 00:00:00"), None]
+    source = movements_df(spark, [movement(train_id="A", actual_timestamp=at) for at in times])
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    source = spark.createDataFrame(source.rdd.map(counted), source.schema)
+    days = [dt.date(2023, 5, 1), dt.date(2023, 5, 3), dt.date(2040, 1, 1)]
+    ingest.reload_days(spark, source, f"{work}/landing", f"{work}/table", days)
+    assert read.value == len(times)
+    stored = [r.actual_timestamp for r in tables.read_stored(spark, f"{work}/table").collect()]
+    assert sorted(str(at)[:10] for at in stored) == ["2023-05-01", "2023-05-01", "2040-01-01"]
+
+
+def test_a_staged_day_of_several_files_lands_as_one(spark):
+    work, day = new_work_dir(spark, "staged"), dt.date(2023, 5, 1)
+    source = movements_df(spark, [movement(train_id=str(i), actual_timestamp=ts("2023-05-01 08:00:00")) for i in range(9)])
+    landing.as_landing_records(source).selectExpr("value", "DATE'2023-05-01' AS _day").repartition(3).write.parquet(f"{work}/stage")
+    staged = spark.read.parquet(f"{work}/stage")
+    ingest._land_days(spark, source, f"{work}/landing", {day: 9}, 1, 1_000_000, staged)
+    files = landing.list_csv_files(spark, f"{landing.day_folder(f'{work}/landing', day)}/*")
+    landed, check = landing.read_landing_day(spark, f"{work}/landing", day)
+    assert len(files) == 1 and check.ok
+    assert sorted(r.train_id for r in landed.collect()) == [str(i) for i in range(9)]
+
+
 def test_applying_corrections_twice_changes_nothing(spark, data_dir):
     once = quality.apply_corrections(tables.read_movements(spark, f"{data_dir}/sf0.001"))
     twice = quality.apply_corrections(once)

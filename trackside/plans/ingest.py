@@ -139,6 +139,18 @@ def export_day_direct(
     return spark.createDataFrame([(day, "exported", int(exported))], EXPORT_SCHEMA)
 
 
+def _stage_records(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The CSV records of ``rows`` as ``value`` and ``_day``, stored by day below the shared folder."""
+    stage = new_work_dir(spark, "backfill-stage")
+    (
+        landing.as_landing_records(rows.withColumn("_day", utc_date("actual_timestamp")), "_day")
+        .hint("rebalance", "_day")
+        .write.partitionBy("_day")
+        .parquet(stage)
+    )
+    return spark.read.schema("value string, _day date").parquet(stage)
+
+
 def _land_days(
     spark: SparkSession,
     source: DataFrame,
@@ -146,34 +158,27 @@ def _land_days(
     counts: dict[dt.date, int],
     parallelism: int,
     rows_per_file: int,
+    staged: DataFrame | None = None,
 ) -> None:
     """Land each day with rows; several days read a staged copy of the range.
 
-    With more than one day, the range is extracted once, and its CSV records are
-    written as Parquet partitioned by day below the shared folder, so each day's
-    landing reads only its own partition instead of scanning the source again.
+    With more than one day, the range is extracted once, unless its ``staged``
+    records are given, so each day's landing reads only its own partition
+    instead of scanning the source again.
     """
     days = sorted(d for d, n in counts.items() if n > 0)
-    if len(days) > 1:
-        stage = new_work_dir(spark, "backfill-stage")
-        rows = conform(source).where(in_utc_days("actual_timestamp", days[0], days[-1]))
-        (
-            landing.as_landing_records(rows.withColumn("_day", utc_date("actual_timestamp")), "_day")
-            .hint("rebalance", "_day")
-            .write.partitionBy("_day")
-            .parquet(stage)
-        )
-        staged = spark.read.schema("value string, _day date").parquet(stage)
-
-        def day_records(d: dt.date) -> DataFrame:
-            return staged.where(F.col("_day") == F.lit(d)).select("value")
-    else:
+    if staged is None and len(days) > 1:
+        staged = _stage_records(spark, conform(source).where(in_utc_days("actual_timestamp", days[0], days[-1])))
 
-        def day_records(d: dt.date) -> DataFrame:
-            return landing.as_landing_records(extract_day(source, d))
+    def day_records(d: dt.date) -> DataFrame:
+        if staged is None:
+            return _sized(landing.as_landing_records(extract_day(source, d)), counts[d], rows_per_file)
+        records = staged.where(F.col("_day") == F.lit(d)).select("value")
+        # Staged records are only copied, so one task can do a day that fits one file without a shuffle.
+        return records.coalesce(1) if counts[d] <= rows_per_file else _sized(records, counts[d], rows_per_file)
 
     def land(d: dt.date) -> None:
-        landing.land_records(_sized(day_records(d), counts[d], rows_per_file), landing_root, d)
+        landing.land_records(day_records(d), landing_root, d)
 
     if parallelism <= 1 or len(days) <= 1:
         for d in days:
@@ -284,10 +289,14 @@ def reload_days(spark: SparkSession, source: DataFrame, landing_root: str, table
     """Ingest the given days again, which needn't follow each other; days without source rows stay as they are."""
     if not days:
         return
-    rows = source.where(utc_date("actual_timestamp").isin(days))
-    counts = {r["day"]: int(r["source_rows"]) for r in day_row_counts(rows, min(days), max(days)).collect()}
+    first, last = min(days), max(days)
+    rows = conform(source).where(in_utc_days("actual_timestamp", first, last) & utc_date("actual_timestamp").isin(days))
+    staged = _stage_records(spark, rows)
+    # The days of the staged records suffice to count them, so the source isn't scanned for that.
+    times = staged.select(F.timestamp_seconds(F.unix_date("_day").cast("long") * 86_400).alias("actual_timestamp"))
+    counts = {r["day"]: int(r["source_rows"]) for r in day_row_counts(times, first, last).collect()}
     if counts:
-        _land_days(spark, rows, landing_root, counts, DEFAULT_LANDING_PARALLELISM, LANDING_ROWS_PER_FILE)
+        _land_days(spark, rows, landing_root, counts, DEFAULT_LANDING_PARALLELISM, LANDING_ROWS_PER_FILE, staged)
         load_in_groups(spark, landing_root, table_path, sorted(counts))
 
 
